@@ -71,7 +71,18 @@ def plain_text(col: Column, dtype: T.DataType) -> Column:
 
 
 def number_text(col: Column) -> Column:
-    """A double without scientific notation: 12345678.5 -> '12345678.5', 3.0 -> '3.0'."""
-    as_dec = col.cast("decimal(38,6)").cast("string")
-    trimmed = F.regexp_replace(as_dec, r"0+$", "")
-    return F.when(col.isNull(), F.lit(None)).otherwise(F.regexp_replace(trimmed, r"\.$", ".0"))
+    """A double written with its shortest round-trip digits and no exponent:
+    770464910.75312 -> '770464910.75312', 3.0 -> '3.0', 1e-05 -> '0.00001'."""
+    s = col.cast("string")
+    pat = r"^(-?)(\d)\.(\d+)E(-?\d+)$"
+    sign = F.regexp_extract(s, pat, 1)
+    digits = F.regexp_replace(F.concat(F.regexp_extract(s, pat, 2), F.regexp_extract(s, pat, 3)), r"0+$", "")
+    digits = F.when(digits == "", F.lit("0")).otherwise(digits)
+    exp = F.regexp_extract(s, pat, 4).cast("int")
+    n = F.length(digits)
+    whole = F.when(
+        n <= exp + 1, F.concat(digits, F.repeat(F.lit("0"), exp + 1 - n), F.lit(".0"))
+    ).otherwise(F.concat(F.substr(digits, F.lit(1), exp + 1), F.lit("."), F.substr(digits, exp + 2, n)))
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -exp - 1), digits)
+    expanded = F.concat(sign, F.when(exp >= 0, whole).otherwise(small))
+    return F.when(s.rlike(pat), expanded).otherwise(s)
