@@ -35,9 +35,9 @@ def dim_time(spark: SparkSession, start: dt.date = CALENDAR_START, end: dt.date
     )
 
 
-def dim_client(clean_investors: DataFrame) -> DataFrame:
+def dim_client(clean_investors: DataFrame, dense: bool = True) -> DataFrame:
     """Cleaned investors keyed 1..n by client_id, with address city/state and risk profile."""
-    keyed = dense_key(clean_investors, ["client_id"], "client_key")
+    keyed = dense_key(clean_investors, ["client_id"], "client_key", dense=dense)
     return keyed.select(
         "client_key", "client_id", "client_name", "dob", "pan", "mobile", "email",
         F.col("address.city").alias("city"), F.col("address.state").alias("state"),
@@ -48,7 +48,7 @@ def dim_client(clean_investors: DataFrame) -> DataFrame:
     )
 
 
-def dim_advisor(clean_advisors: DataFrame, clean_branches: DataFrame) -> DataFrame:
+def dim_advisor(clean_advisors: DataFrame, clean_branches: DataFrame, dense: bool = True) -> DataFrame:
     """Advisor -> branch -> region. Branch and region columns come from the matched
     branch row, so they are all null for an unknown branch; zone repeats the region."""
     b = clean_branches.select(
@@ -56,7 +56,7 @@ def dim_advisor(clean_advisors: DataFrame, clean_branches: DataFrame) -> DataFra
         "branch_name", "city", "region_id", "region_name",
     )
     joined = clean_advisors.join(b, clean_advisors["branch_id"] == b["_b_id"], "left")
-    keyed = dense_key(joined, ["advisor_id"], "advisor_key")
+    keyed = dense_key(joined, ["advisor_id"], "advisor_key", dense=dense)
     return keyed.select(
         "advisor_key", "advisor_id", "advisor_name",
         F.col("b_branch_id").alias("branch_id"), "branch_name", "city", "region_id", "region_name",
@@ -64,17 +64,17 @@ def dim_advisor(clean_advisors: DataFrame, clean_branches: DataFrame) -> DataFra
     )
 
 
-def dim_amc(clean_schemes: DataFrame) -> DataFrame:
+def dim_amc(clean_schemes: DataFrame, dense: bool = True) -> DataFrame:
     """Fund houses that have at least one cleaned scheme, keyed 1..n by amc_id."""
     amcs = (
         clean_schemes.filter(F.col("amc_id").isNotNull())
         .groupBy("amc_id").agg(F.min("amc_name").alias("amc_name"))
     )
-    return dense_key(amcs, ["amc_id"], "amc_key").select("amc_key", "amc_id", "amc_name")
+    return dense_key(amcs, ["amc_id"], "amc_key", dense=dense).select("amc_key", "amc_id", "amc_name")
 
 
-def dim_scheme(clean_schemes: DataFrame) -> DataFrame:
-    keyed = dense_key(clean_schemes, ["scheme_id"], "scheme_key")
+def dim_scheme(clean_schemes: DataFrame, dense: bool = True) -> DataFrame:
+    keyed = dense_key(clean_schemes, ["scheme_id"], "scheme_key", dense=dense)
     return keyed.select(
         "scheme_key", "scheme_id", "scheme_name", "amc_id", "amc_name", "category_id",
         "category_name", "asset_class", "risk_level", "expense_ratio",

@@ -31,9 +31,10 @@ def _scheme_key(df: DataFrame, dim_scheme: DataFrame, col: str = "scheme_id") ->
     return df.join(s, df[col] == s["_s_id"], "left").drop("_s_id")
 
 
-def fact_transactions(purchases: DataFrame, folios: DataFrame, lookup: DataFrame, dim_scheme: DataFrame) -> DataFrame:
+def fact_transactions(purchases: DataFrame, folios: DataFrame, lookup: DataFrame, dim_scheme: DataFrame,
+                      dense: bool = True) -> DataFrame:
     df = _scheme_key(_client_keys(purchases, folios, lookup), dim_scheme)
-    df = dense_key(df, ["transaction_id"], "transaction_key")
+    df = dense_key(df, ["transaction_id"], "transaction_key", dense=dense)
     return df.select(
         "transaction_key", "transaction_id", "client_key", "advisor_key", "scheme_key",
         date_key(F.col("transaction_date")).alias("date_key"),
@@ -51,11 +52,11 @@ def resolve_registrations(installments: DataFrame, registrations: DataFrame) ->
 
 def fact_sip_installments(
     installments: DataFrame, registrations: DataFrame, folios: DataFrame,
-    lookup: DataFrame, dim_scheme: DataFrame,
+    lookup: DataFrame, dim_scheme: DataFrame, dense: bool = True,
 ) -> DataFrame:
     df = resolve_registrations(installments, registrations)
     df = _scheme_key(_client_keys(df, folios, lookup), dim_scheme)
-    df = dense_key(df, ["sip_installment_id"], "sip_installment_key")
+    df = dense_key(df, ["sip_installment_id"], "sip_installment_key", dense=dense)
     return df.select(
         "sip_installment_key", "sip_id", "client_key", "advisor_key", "scheme_key",
         date_key(F.col("installment_date")).alias("date_key"),
@@ -63,9 +64,10 @@ def fact_sip_installments(
     )
 
 
-def fact_redemptions(redemptions: DataFrame, folios: DataFrame, lookup: DataFrame, dim_scheme: DataFrame) -> DataFrame:
+def fact_redemptions(redemptions: DataFrame, folios: DataFrame, lookup: DataFrame, dim_scheme: DataFrame,
+                     dense: bool = True) -> DataFrame:
     df = _scheme_key(_client_keys(redemptions, folios, lookup), dim_scheme)
-    df = dense_key(df, ["redemption_id"], "redemption_key")
+    df = dense_key(df, ["redemption_id"], "redemption_key", dense=dense)
     return df.select(
         "redemption_key", "redemption_id", "client_key", "advisor_key", "scheme_key",
         date_key(F.col("redemption_date")).alias("date_key"),
@@ -73,13 +75,14 @@ def fact_redemptions(redemptions: DataFrame, folios: DataFrame, lookup: DataFram
     )
 
 
-def fact_commissions(commissions: DataFrame, dim_advisor: DataFrame, dim_scheme: DataFrame) -> DataFrame:
+def fact_commissions(commissions: DataFrame, dim_advisor: DataFrame, dim_scheme: DataFrame,
+                     dense: bool = True) -> DataFrame:
     """Brokerage and trail rows credited to the advisor named on the row (not the
     client's advisor). Keys run in (commission_type, commission_id) order."""
     a = dim_advisor.select(F.col("advisor_id").alias("_a_id"), "advisor_key")
     df = commissions.join(a, commissions["advisor_id"] == a["_a_id"], "left").drop("_a_id")
     df = _scheme_key(df, dim_scheme)
-    df = dense_key(df, ["commission_type", "commission_id"], "commission_key")
+    df = dense_key(df, ["commission_type", "commission_id"], "commission_key", dense=dense)
     return df.select(
         "commission_key", "advisor_key", "scheme_key",
         date_key(F.col("commission_date")).alias("date_key"),

@@ -23,13 +23,20 @@ def dense_key(
     order_by: Sequence[str],
     name: str,
     ranges: int = DEFAULT_RANGES,
+    dense: bool = True,
 ) -> DataFrame:
     """Add ``name``: 1..n in ascending ``order_by`` order, no gaps.
 
     The order columns must be non-null and identify a row; the last one must be
     numeric. Earlier columns (such as a commission type) are grouped exactly.
+
+    With ``dense=False`` the key is the last order column itself: a key that joins
+    and groups exactly like the dense one, for plans (such as the marts) that never
+    show surrogate keys and so need not pay for numbering.
     """
     *prefix, last = list(order_by)
+    if not dense:
+        return df.withColumn(name, F.col(last).cast("long"))
     bounds = df.agg(F.min(last).alias("_lo"), F.max(last).alias("_hi"))
     width = (F.col("_hi").cast("double") - F.col("_lo").cast("double") + 1.0) / F.lit(float(ranges))
     ranged = df.crossJoin(F.broadcast(bounds)).withColumn(

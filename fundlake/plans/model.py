@@ -27,8 +27,13 @@ class Model:
         fill: str = "asof",
         run_date: dt.date | None = None,
         cleaned: bool = False,
+        dense_keys: bool = True,
     ):
-        """``raw`` gives the raw (or, with ``cleaned=True``, already silver) tables."""
+        """``raw`` gives the raw (or, with ``cleaned=True``, already silver) tables.
+
+        ``dense_keys=False`` keys dimensions and facts by their natural ids instead of
+        1..n surrogates; the marts give the same rows either way and plan far fewer
+        stages, so mart-only work uses it."""
         if fill not in holdings.FILL_MODES:
             raise ValueError(f"fill must be one of {holdings.FILL_MODES}")
         self.spark = spark
@@ -36,6 +41,7 @@ class Model:
         self.fill = fill
         self.run_date = run_date
         self.cleaned = cleaned
+        self.dense = dense_keys
         self._silver: dict[str, DataFrame] = {}
 
     @classmethod
@@ -43,10 +49,16 @@ class Model:
         return cls(spark, RawFolder(spark, folder), **kwargs)
 
     def with_fill(self, fill: str) -> Model:
-        other = Model(self.spark, self._raw, fill=fill, run_date=self.run_date, cleaned=self.cleaned)
+        other = Model(self.spark, self._raw, fill=fill, run_date=self.run_date, cleaned=self.cleaned,
+                      dense_keys=self.dense)
         other._silver = self._silver
         return other
 
+    def use(self, name: str, df: DataFrame) -> None:
+        """Replace one layer of the model, e.g. with a table read back after a write,
+        so that later plans start from the stored table instead of recomputing it."""
+        self.__dict__[name] = df
+
     # raw and silver
     def raw(self, name: str) -> DataFrame:
         return self._raw(name)
@@ -64,19 +76,19 @@ class Model:
 
     @cached_property
     def dim_client(self) -> DataFrame:
-        return dimensions.dim_client(self.silver("investors"))
+        return dimensions.dim_client(self.silver("investors"), self.dense)
 
     @cached_property
     def dim_advisor(self) -> DataFrame:
-        return dimensions.dim_advisor(self.silver("advisors"), self.silver("branches"))
+        return dimensions.dim_advisor(self.silver("advisors"), self.silver("branches"), self.dense)
 
     @cached_property
     def dim_amc(self) -> DataFrame:
-        return dimensions.dim_amc(self.silver("schemes"))
+        return dimensions.dim_amc(self.silver("schemes"), self.dense)
 
     @cached_property
     def dim_scheme(self) -> DataFrame:
-        return dimensions.dim_scheme(self.silver("schemes"))
+        return dimensions.dim_scheme(self.silver("schemes"), self.dense)
 
     @cached_property
     def client_advisor_lookup(self) -> DataFrame:
@@ -86,25 +98,25 @@ class Model:
     @cached_property
     def fact_transactions(self) -> DataFrame:
         return facts.fact_transactions(
-            self.silver("purchases"), self.silver("folios"), self.client_advisor_lookup, self.dim_scheme
+            self.silver("purchases"), self.silver("folios"), self.client_advisor_lookup, self.dim_scheme, self.dense
         )
 
     @cached_property
     def fact_sip_installments(self) -> DataFrame:
         return facts.fact_sip_installments(
             self.silver("sip_installments"), self.silver("sip_registrations"), self.silver("folios"),
-            self.client_advisor_lookup, self.dim_scheme,
+            self.client_advisor_lookup, self.dim_scheme, self.dense,
         )
 
     @cached_property
     def fact_redemptions(self) -> DataFrame:
         return facts.fact_redemptions(
-            self.silver("redemptions"), self.silver("folios"), self.client_advisor_lookup, self.dim_scheme
+            self.silver("redemptions"), self.silver("folios"), self.client_advisor_lookup, self.dim_scheme, self.dense
         )
 
     @cached_property
     def fact_commissions(self) -> DataFrame:
-        return facts.fact_commissions(self.silver("commissions"), self.dim_advisor, self.dim_scheme)
+        return facts.fact_commissions(self.silver("commissions"), self.dim_advisor, self.dim_scheme, self.dense)
 
     # holdings
     @cached_property
