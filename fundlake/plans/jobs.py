@@ -587,6 +587,8 @@ def vector_index_build(spark, folder):
 def trade_feed_stream(spark, folder):
     base = work_dir(spark, "trade-feed")
     table = f"{base}/silver_purchases"
-    query = trade_feed.start_purchase_stream(spark, raw_path(folder, "purchases"), table, f"{base}/_checkpoint")
+    query = trade_feed.start_purchase_stream(
+        spark, folder, table, f"{base}/_checkpoint", file_pattern="purchases.parquet"
+    )
     query.awaitTermination()
     return trade_feed.read_live(spark, table).select(*[f.name for f in RAW_SCHEMAS["purchases"].fields])

@@ -289,14 +289,13 @@ SELECTS: dict[str, str] = {
         "CAST(sum(redemption_count) AS BIGINT) AS redemption_events FROM redemption_analytics GROUP BY 1, 2 ORDER BY 1, 2"
     ),
     "monthly_net_flow": (
-        "WITH i AS (SELECT CAST(date_key // 10000 AS INTEGER) AS year, CAST((date_key // 100) % 100 AS INTEGER) AS month, "
-        "CAST(sum(installment_amount) AS DOUBLE) AS sip_inflow FROM fact_sip_installments "
-        "WHERE date_key BETWEEN 20230101 AND 20261231 GROUP BY 1, 2), "
-        "o AS (SELECT redemption_year AS year, redemption_month AS month, sum(redeemed_amount) AS redemption_outflow "
-        "FROM redemption_analytics GROUP BY 1, 2) "
         "SELECT coalesce(i.year, o.year) AS year, coalesce(i.month, o.month) AS month, coalesce(sip_inflow, 0.0) AS sip_inflow, "
         "coalesce(redemption_outflow, 0.0) AS redemption_outflow, coalesce(sip_inflow, 0.0) - coalesce(redemption_outflow, 0.0) "
-        "AS net_flow FROM i FULL OUTER JOIN o ON i.year = o.year AND i.month = o.month ORDER BY 1, 2"
+        "AS net_flow FROM (SELECT CAST(date_key // 10000 AS INTEGER) AS year, CAST((date_key // 100) % 100 AS INTEGER) AS month, "
+        "CAST(sum(installment_amount) AS DOUBLE) AS sip_inflow FROM fact_sip_installments "
+        "WHERE date_key BETWEEN 20230101 AND 20261231 GROUP BY 1, 2) i FULL OUTER JOIN "
+        "(SELECT redemption_year AS year, redemption_month AS month, sum(redeemed_amount) AS redemption_outflow "
+        "FROM redemption_analytics GROUP BY 1, 2) o ON i.year = o.year AND i.month = o.month ORDER BY 1, 2"
     ),
     "top_revenue_earners": (
         "SELECT advisor_name, sum(total_revenue) AS total_revenue FROM revenue_by_advisor_month GROUP BY 1 "

@@ -20,9 +20,14 @@ from fundlake.session import checkpoint_dir
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
+    """A stored table exists once its folder holds at least one bucket folder (a
+    dynamic partition overwrite leaves no _SUCCESS marker at the root)."""
     jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")
-    return bool(p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p))
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return False
+    return any(st.getPath().getName().startswith("_bucket=") for st in fs.listStatus(p))
 
 
 def write_stored(stored: DataFrame, path: str, replace_all: bool = False) -> None:
@@ -56,10 +61,14 @@ def read_live(spark: SparkSession, path: str) -> DataFrame:
 def start_purchase_stream(
     spark: SparkSession, source: str, table_path: str, checkpoint: str,
     buckets: int = merge.DEFAULT_BUCKETS, files_per_batch: int | None = None, available_now: bool = True,
+    file_pattern: str | None = None,
 ):
-    """Start the stream from ``source`` (a folder or glob of purchase Parquet files)
-    into the stored table; returns the StreamingQuery."""
+    """Start the stream from the purchase Parquet files in the folder ``source``
+    (only files matching ``file_pattern`` when given) into the stored table; returns
+    the StreamingQuery."""
     reader = spark.readStream.schema(RAW_SCHEMAS["purchases"])
+    if file_pattern:
+        reader = reader.option("pathGlobFilter", file_pattern)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     stream = reader.parquet(source)

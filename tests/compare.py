@@ -8,6 +8,7 @@ import os
 
 import duckdb
 import pandas as pd
+from pyspark.sql import Row
 
 from fundlake.schemas import RAW_TABLES
 
@@ -22,6 +23,10 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
 def _norm(v):
     if v is None:
         return None
+    if isinstance(v, Row):
+        v = v.asDict(recursive=False)
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
     if isinstance(v, float):
         return None if math.isnan(v) else v
     if isinstance(v, pd.Timestamp):

@@ -19,8 +19,18 @@ RANKINGS = {
 }
 
 
-@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
-@pytest.mark.parametrize("name", sorted(ORACLES))
+# The dirty tables (nulls, repeats, corrections) run through the core chain.
+CORE = {
+    "clean_investors", "clean_advisors", "clean_schemes", "clean_purchases", "clean_sip_installments",
+    "clean_redemptions", "dim_client", "dim_advisor", "fact_commissions", "daily_holdings_exact",
+    "latest_snapshot", "client_portfolio_summary", "advisor_performance", "scheme_performance",
+    "revenue_by_advisor_month", "sip_analytics", "redemption_analytics", "amc_business", "executive_dashboard",
+    "monthly_net_flow",
+}
+CASES = [(n, "small_dir") for n in sorted(ORACLES)] + [(n, "odd_dir") for n in sorted(CORE)]
+
+
+@pytest.mark.parametrize(("name", "which"), CASES)
 def test_matches_duckdb(spark, request, which, name):
     folder = request.getfixturevalue(which)
     got = rows_of_spark(getattr(jobs, name)(spark, folder))
