@@ -438,6 +438,10 @@ def nearest_documents(spark, folder):
     return retrieval.nearest_documents(_embeddings(spark, folder))
 
 
+def approx_nearest_documents(spark, folder):
+    return retrieval.approx_nearest_documents(_embeddings(spark, folder))
+
+
 def _embeddings(spark, folder):
     return spark.read.parquet(raw_path(folder, "embeddings"))
 
