@@ -334,6 +334,57 @@ SELECTS: dict[str, str] = {
     ),
 }
 
+# Rankings and tables over the marts.
+SELECTS.update({
+    "top_clients_by_gain": (
+        "SELECT client_name, gain_percent FROM client_portfolio_summary WHERE total_investment > 0 "
+        "ORDER BY gain_percent DESC NULLS LAST LIMIT 10"
+    ),
+    "bottom_clients_by_gain": (
+        "SELECT client_name, gain_percent FROM client_portfolio_summary WHERE total_investment > 0 "
+        "ORDER BY gain_percent ASC NULLS LAST LIMIT 10"
+    ),
+    "top_advisors_by_revenue": "SELECT advisor_name, total_revenue FROM advisor_performance ORDER BY total_revenue DESC LIMIT 10",
+    "top_advisors_by_sips": "SELECT advisor_name, active_sip_count FROM advisor_performance ORDER BY active_sip_count DESC LIMIT 10",
+    "top_schemes_by_return": "SELECT scheme_name, average_return FROM scheme_performance ORDER BY average_return DESC LIMIT 10",
+    "bottom_schemes_by_return": "SELECT scheme_name, average_return FROM scheme_performance ORDER BY average_return ASC LIMIT 10",
+    "aum_by_amc": (
+        "SELECT amc_name, total_aum, investor_count, scheme_count, average_return FROM amc_business ORDER BY total_aum DESC"
+    ),
+    "advisor_table": "SELECT * FROM advisor_performance ORDER BY total_aum DESC",
+    "scheme_table": "SELECT * FROM scheme_performance ORDER BY total_aum DESC",
+    "client_table": "SELECT * FROM client_portfolio_summary ORDER BY current_value DESC NULLS LAST",
+    "sip_value_by_client": (
+        "SELECT client_name, CAST(sum(total_sip_amount) AS BIGINT) AS invested, sum(current_value) AS current_value "
+        "FROM sip_analytics GROUP BY 1 ORDER BY 3 DESC NULLS LAST LIMIT 15"
+    ),
+    "metric_average": (
+        "SELECT coalesce(avg(total), 0.0) AS average FROM (SELECT client_name, sum(current_value) AS total "
+        "FROM client_portfolio_summary WHERE client_name IS NOT NULL AND current_value IS NOT NULL GROUP BY 1)"
+    ),
+    "rank_entities": (
+        "SELECT CAST(row_number() OVER (ORDER BY total DESC) AS INTEGER) AS rank, name, total FROM ("
+        "SELECT client_name AS name, sum(current_value) AS total FROM client_portfolio_summary "
+        "WHERE client_name IS NOT NULL AND current_value IS NOT NULL GROUP BY 1) ORDER BY total DESC LIMIT 5"
+    ),
+    "count_entities": (
+        "SELECT 'advisor' AS mart, CAST(count(DISTINCT advisor_name) FILTER (WHERE advisor_name <> '') AS BIGINT) AS entity_count "
+        "FROM advisor_performance UNION ALL "
+        "SELECT 'client', CAST(count(DISTINCT client_name) FILTER (WHERE client_name <> '') AS BIGINT) FROM client_portfolio_summary "
+        "UNION ALL SELECT 'scheme', CAST(count(DISTINCT scheme_name) FILTER (WHERE scheme_name <> '') AS BIGINT) FROM scheme_performance "
+        "UNION ALL SELECT 'amc', CAST(count(DISTINCT amc_name) FILTER (WHERE amc_name <> '') AS BIGINT) FROM amc_business "
+        "UNION ALL SELECT 'sip', CAST(count(*) AS BIGINT) FROM sip_analytics"
+    ),
+    "search_advisors": "SELECT * FROM advisor_performance WHERE advisor_name LIKE '%Ka%'",
+    "top_revenue_advisor": (
+        "SELECT * FROM advisor_performance ORDER BY coalesce(total_revenue, 0.0) DESC, advisor_id ASC LIMIT 1"
+    ),
+    "expand_sip_schedule": (
+        "SELECT sip_id, CAST(k AS INTEGER) AS k, CAST(start_date + to_days(CAST(30 * k AS INTEGER)) AS DATE) AS scheduled_date "
+        "FROM s_sip_registrations, range(36) t(k) WHERE start_date + to_days(CAST(30 * k AS INTEGER)) <= DATE '2026-06-30'"
+    ),
+})
+
 
 def oracle_queries() -> dict[str, str]:
     return {name: CHAIN + select for name, select in SELECTS.items()}

@@ -12,10 +12,14 @@ ORACLES = oracle_queries()
 
 # Queries whose order is part of the result.
 ORDERED = {"kpi_comparison", "monthly_revenue", "monthly_redemptions", "monthly_net_flow", "client_diversification"}
+# Full tables ordered by one measure: the order of that measure is checked, the rows as a multiset.
+TABLES = {"advisor_table": "total_aum", "scheme_table": "total_aum", "client_table": "current_value", "aum_by_amc": "total_aum"}
 # Rankings: ties at the cut may pick different rows, so only the ranked values are compared.
 RANKINGS = {
     "top_revenue_earners", "top_schemes_by_redemption", "top_schemes_by_sip", "top_advisors_by_aum",
     "top_schemes_by_aum", "top_clients_by_value", "advisor_aum_check", "aum_by_category",
+    "top_clients_by_gain", "bottom_clients_by_gain", "top_advisors_by_revenue", "top_advisors_by_sips",
+    "top_schemes_by_return", "bottom_schemes_by_return", "sip_value_by_client", "rank_entities",
 }
 
 
@@ -35,7 +39,13 @@ def test_matches_duckdb(spark, request, which, name):
     folder = request.getfixturevalue(which)
     got = rows_of_spark(getattr(jobs, name)(spark, folder))
     want = rows_of_duck(duck(folder), ORACLES[name])
-    if name in RANKINGS:
+    if name in TABLES:
+        df = getattr(jobs, name)(spark, folder)
+        col = df.columns.index(TABLES[name])
+        values = [r[col] for r in got]
+        assert values == sorted(values, key=lambda v: (v is None, -(v or 0.0)))
+        ok, why = same_rows(got, want)
+    elif name in RANKINGS:
         got = [(r[-1],) for r in got]
         want = [(r[-1],) for r in want]
         ok, why = same_rows(got, want, ordered=True)
