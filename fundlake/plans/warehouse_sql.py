@@ -385,6 +385,25 @@ SELECTS.update({
     ),
 })
 
+# Derivations over the raw and cleaned rows.
+SELECTS.update({
+    "assign_asset_class": (
+        "SELECT scheme_id, trim(category_name, ' ') AS category_name, CASE trim(category_name, ' ') "
+        "WHEN 'Equity' THEN 'Equity' WHEN 'ELSS' THEN 'Equity' WHEN 'Index' THEN 'Equity' WHEN 'Debt' THEN 'Debt' "
+        "WHEN 'Liquid' THEN 'Debt' WHEN 'Hybrid' THEN 'Hybrid' END AS asset_class FROM schemes"
+    ),
+    "reprice_trades": (
+        "SELECT 'purchase' AS source, transaction_id AS row_id, CASE WHEN nav <> 0 THEN round(amount / nav, 4) END AS expected, "
+        "units AS stated, CASE WHEN nav <> 0 THEN abs(round(amount / nav, 4) - units) < 0.00015 END AS matches FROM purchases "
+        "UNION ALL SELECT 'redemption', redemption_id, CASE WHEN nav <> 0 THEN round(redeemed_units * nav, 2) END, redeemed_amount, "
+        "CASE WHEN nav <> 0 THEN abs(round(redeemed_units * nav, 2) - redeemed_amount) < 0.015 END FROM redemptions"
+    ),
+    "accrue_brokerage": (
+        "SELECT transaction_id, scheme_id, transaction_date AS commission_date, "
+        "CAST(round(CAST(amount AS DECIMAL(20, 2)) * 0.01, 2) AS DOUBLE) AS commission_amount FROM s_purchases"
+    ),
+})
+
 
 def oracle_queries() -> dict[str, str]:
     return {name: CHAIN + select for name, select in SELECTS.items()}
