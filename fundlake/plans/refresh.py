@@ -106,7 +106,10 @@ def warehouse_model(spark: SparkSession, lake: Lake, run_date: dt.date | None =
     m = silver_model(spark, lake, run_date=run_date)
     for name in DIMENSIONS + LOOKUPS + FACTS:
         m.use(name, lake.read("warehouse", name))
-    fact = lake.read("warehouse", HOLDINGS_FACT)
+    stored = lake.read("warehouse", HOLDINGS_FACT)
+    # Only the latest month's partition is read: the month is a scalar subquery over
+    # the partition column, which Spark applies as a partition filter at run time.
+    fact = stored.filter(F.col("nav_month") == stored.select(F.max("nav_month")).scalar())
     last = fact.agg(F.max("nav_date").alias("snapshot_date"))
     m.use("snapshot_date", last)
     snap = fact.join(F.broadcast(last), fact["nav_date"] == last["snapshot_date"]).drop("snapshot_date", "nav_month")
