@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundlake.llm import mixing, sharding, simhash
+from fundlake.llm import decontaminate, language, mixing, sharding, simhash
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -34,3 +34,22 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document, over three-word shingles and two bits."""
     return simhash.document_groups(table(spark, folder, "documents"), shingle=3, distance=2)
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """The words of each document inside ten-word passages of benchmark items, and those items."""
+    docs, items = table(spark, folder, "documents"), table(spark, folder, "benchmark")
+    found = docs.select("doc_id", decontaminate.benchmark_hits("text", items, window=10).alias("f"))
+    n_hit = F.aggregate("f.hits", F.lit(0).cast("long"), lambda n, h: n + h["last"] - h["first"])
+    names = F.array_join(F.array_sort(F.transform("f.items", lambda i: i.cast("string"))), ",")
+    return found.select("doc_id", "f.n_words", n_hit.alias("n_hit"), F.size("f.items").cast("long").alias("n_items"),
+                        F.sha2(names, 256).alias("items_sha256"), (F.size("f.hits") > 0).alias("contaminated"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learnt from three quarters of those with a known one."""
+    docs = table(spark, folder, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+    model = spark.sparkContext.broadcast(language.train(docs.where(~held_out)))
+    return docs.select("doc_id", held_out.alias("held_out"), language.predict("text", model).alias("p")).select(
+        "doc_id", "held_out", F.col("p.lang").alias("lang_pred"), "p.score")

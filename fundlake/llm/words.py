@@ -54,8 +54,12 @@ def text_bytes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarra
 
 
 def split_words(texts: pa.Array | pa.ChunkedArray, separators: bytes = SPACES, lower: bool = False) -> Words:
-    """Maximal runs of bytes outside ``separators``; ``lower`` folds A-Z only."""
+    """Maximal runs of bytes outside ``separators``; ``lower`` first folds A-Z, and nothing else."""
     data, offsets = text_bytes(texts)
+    if lower:
+        fold = np.arange(256, dtype=np.uint8)
+        fold[65:91] += 32
+        data = fold[data]
     table = np.ones(256, bool)
     table[list(separators)] = False
     inside = table[data]
@@ -64,10 +68,6 @@ def split_words(texts: pa.Array | pa.ChunkedArray, separators: bytes = SPACES, l
     begins = offsets[:-1][offsets[:-1] < len(data)]
     first[begins] = inside[begins]
     packed = data[inside]
-    if lower:
-        fold = np.arange(256, dtype=np.uint8)
-        fold[65:91] += 32
-        packed = fold[packed]
     starts = np.append(np.flatnonzero(first[inside]), len(packed)).astype(np.int64)
     origin = np.flatnonzero(first)
     return Words(packed, starts, np.searchsorted(origin, offsets).astype(np.int64), origin)
