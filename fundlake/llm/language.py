@@ -23,16 +23,17 @@ from fundlake.llm.words import slices, split_words
 UNKNOWN = "und"
 LONGEST = 4
 NOT_LETTERS = re.compile(r"[\W\d_]+")
-SCORED_BYTES = 8 << 20
-REMEMBERED = 1 << 20
+SCORED_BYTES = 4 << 20
+REMEMBERED = 1 << 18
 
 
 class LanguageModel(NamedTuple):
-    """Logarithmic frequencies by language of words, and of pieces with a word's edges marked by spaces."""
+    """Logarithmic frequencies by language, one row each for words and for pieces of words."""
 
     languages: list[str]
-    words: dict[str, np.ndarray]
-    pieces: dict[str, np.ndarray]
+    words: dict[str, int]
+    pieces: dict[str, int]
+    scores: np.ndarray
 
 
 def letters(word: bytes) -> str:
@@ -46,12 +47,15 @@ def pieces(word: str, length: int) -> list[str]:
     return [edged[i : i + length] for i in range(len(edged) - length + 1)]
 
 
-def log_frequencies(counts: dict[str, np.ndarray], smooth: float) -> dict[str, np.ndarray]:
-    totals = np.log(np.sum(list(counts.values()), axis=0) + smooth * (len(counts) + 1))
-    return {k: (np.log(v + smooth) - totals).astype(np.float32) for k, v in counts.items()}
+def log_frequencies(names: list[str], languages: np.ndarray, counts: np.ndarray, width: int) -> tuple[dict[str, int], np.ndarray]:
+    """A row for each distinct name and its logarithmic share of each language's counts."""
+    rows: dict[str, int] = {}
+    at = np.array([rows.setdefault(n, len(rows)) for n in names], np.int64)
+    table = np.bincount(at * width + languages, counts, len(rows) * width).reshape(-1, width) + 0.5
+    return rows, np.log(table / table.sum(0)).astype(np.float32)
 
 
-def train(docs: DataFrame, most_docs: int = 20_000, most_words: int = 100_000) -> LanguageModel:
+def train(docs: DataFrame, most_docs: int = 20_000, most_words: int = 50_000) -> LanguageModel:
     """Learns from ``docs`` (text, lang), of which rows without a language count for nothing.
 
     Reads a sample of about ``most_docs`` documents, the same share of each language's text hashes, and
@@ -75,67 +79,88 @@ def train(docs: DataFrame, most_docs: int = 20_000, most_words: int = 100_000) -
     counted = sample.mapInArrow(count, "lang string, word string, n long").where("word != ''").groupBy("lang", "word").agg(F.sum("n").alias("n"))
     rows = counted.orderBy(F.desc("n"), "word", "lang").limit(most_words).collect()
     languages = sorted({r.lang for r in rows})
-    at = {lang: i for i, lang in enumerate(languages)}
-    words: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(len(languages)))
-    parts: list[dict[str, np.ndarray]] = [defaultdict(lambda: np.zeros(len(languages))) for _ in range(LONGEST)]
-    for r in rows:
-        words[r.word][at[r.lang]] += r.n
-        for length in range(1, LONGEST + 1):
-            for piece in pieces(r.word, length):
-                parts[length - 1][piece][at[r.lang]] += r.n
-    tables: dict[str, np.ndarray] = {}
-    for p in parts:
-        tables |= log_frequencies(p, 0.5) if p else {}
-    return LanguageModel(languages, log_frequencies(words, 0.5) if words else {}, tables)
-
-
-def score_word(word: str, model: LanguageModel) -> np.ndarray:
-    """A word's score in each language; equal in all where nothing of it is known."""
+    if not rows:
+        return LanguageModel([], {}, {}, np.zeros((0, 0), np.float32))
+    lang, n = np.array([languages.index(r.lang) for r in rows]), np.array([r.n for r in rows])
+    words, scores = log_frequencies([r.word for r in rows], lang, n, len(languages))
+    numbered, tables = {}, [scores]
+    for length in range(1, LONGEST + 1):
+        parts = [pieces(r.word, length) for r in rows]
+        sizes = [len(p) for p in parts]
+        found, scores = log_frequencies([x for p in parts for x in p], np.repeat(lang, sizes), np.repeat(n, sizes), len(languages))
+        numbered |= {piece: row + sum(map(len, tables)) for piece, row in found.items()}
+        tables.append(scores)
+    return LanguageModel(languages, words, numbered, np.concatenate(tables))
+
+
+def rows_of(word: str, model: LanguageModel) -> list[int]:
+    """The rows whose mean is a word's score: its own, or those of its longest known pieces."""
     if (known := model.words.get(word)) is not None:
-        return known
+        return [known]
     for length in range(LONGEST, 0, -1):
         if found := [model.pieces[p] for p in pieces(word, length) if p in model.pieces]:
-            return np.mean(found, axis=0)
-    return np.zeros(len(model.languages), np.float32)
-
-
-def score_texts(texts: pa.Array, model: LanguageModel, memory: dict[bytes, np.ndarray | None]) -> pa.StructArray:
+            return found
+    return []
+
+
+class WordScores:
+    """Scores of words seen lately, so that a word that comes again is looked up once."""
+
+    def __init__(self, model: LanguageModel):
+        self.model, self.rows = model, {}
+        self.table = np.zeros((0, len(model.languages) + 1), np.float32)
+
+    def of(self, words: list[bytes]) -> np.ndarray:
+        """A row for each word: its score by language, equal in all where nothing of it is known, and
+        whether it has letters."""
+        if len(self.rows) > REMEMBERED:
+            self.rows.clear()
+            self.table = self.table[:0]
+        new = [w for w in words if w not in self.rows]
+        plain = [letters(w) for w in new]
+        found = [rows_of(p, self.model) if p else [] for p in plain]
+        sizes = np.array([len(f) for f in found], np.int64)
+        added = np.zeros((len(new), self.table.shape[1]), np.float32)
+        if sizes.any():
+            flat = self.model.scores[[r for f in found for r in f]]
+            some = sizes > 0
+            added[some, :-1] = np.add.reduceat(flat, (np.cumsum(sizes) - sizes)[some]) / sizes[some, None]
+        added[:, -1] = [p != "" for p in plain]
+        self.rows.update(zip(new, range(len(self.table), len(self.table) + len(new))))
+        self.table = np.concatenate([self.table, added])
+        return self.table[[self.rows[w] for w in words]]
+
+
+def score_texts(texts: pa.Array, scores: WordScores) -> pa.StructArray:
     """The best language of each text and its share of the probability; each distinct word is scored once."""
+    languages = scores.model.languages
+    if not languages:
+        return pa.StructArray.from_arrays([pa.array([UNKNOWN] * len(texts), pa.string()), pa.array(np.zeros(len(texts)))], ["lang", "score"])
     words = split_words(texts)
     encoded = words.as_arrow().dictionary_encode()
-    if len(memory) > REMEMBERED:
-        memory.clear()
-    distinct = encoded.dictionary.to_pylist()
-    table = np.zeros((len(distinct), len(model.languages) + 1))
-    for i, word in enumerate(distinct):
-        if word not in memory:
-            memory[word] = score_word(plain, model) if (plain := letters(word)) else None
-        if (score := memory[word]) is not None:
-            table[i, :-1], table[i, -1] = score, 1
-    sums = np.zeros((len(texts), table.shape[1]))
+    table = scores.of(encoded.dictionary.to_pylist())
+    sums = np.zeros((len(texts), len(languages) + 1))
     full = np.flatnonzero(np.diff(words.texts))
     if len(full):
         rows = encoded.indices.to_numpy(zero_copy_only=False)
-        for column in range(table.shape[1]):
-            sums[full, column] = np.add.reduceat(table[rows, column], words.texts[full])
-    if not model.languages:
-        return pa.StructArray.from_arrays([pa.array([UNKNOWN] * len(texts)), pa.array(np.zeros(len(texts)))], ["lang", "score"])
+        for column in range(sums.shape[1]):
+            sums[full, column] = np.add.reduceat(table[rows, column], words.texts[full], dtype=np.float64)
     best = sums[:, :-1].argmax(1)
     share = 1 / np.exp(sums[:, :-1] - sums[np.arange(len(texts)), best][:, None]).sum(1)
-    has_letters = sums[:, -1] > 0
-    names = pa.array(model.languages).take(pa.array(best))
-    return pa.StructArray.from_arrays([pc.if_else(pa.array(has_letters), names, UNKNOWN), pa.array(np.where(has_letters, share, 0.0))], ["lang", "score"])
+    lettered = sums[:, -1] > 0
+    names = pa.array(languages).take(pa.array(best))
+    return pa.StructArray.from_arrays([pc.if_else(pa.array(lettered), names, UNKNOWN), pa.array(np.where(lettered, share, 0.0))], ["lang", "score"])
 
 
 def predict(text: str | Column, model: Broadcast) -> Column:
     """(lang, score) of a text column; ``und`` and 0 for null and texts without letters. ``model`` is a
     broadcast LanguageModel."""
 
-    memory: dict[bytes, np.ndarray | None] = {}
-
     @F.arrow_udf("struct<lang: string, score: double>")
-    def of(texts: pa.Array) -> pa.Array:
-        done = [score_texts(texts.slice(a, b - a), model.value, memory) for a, b in slices(texts, SCORED_BYTES)]
-        return pa.concat_arrays(done) if done else score_texts(texts, model.value, memory)
+    def of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        scores = WordScores(model.value)
+        for texts in batches:
+            done = [score_texts(texts.slice(a, b - a), scores) for a, b in slices(texts, SCORED_BYTES)]
+            yield pa.concat_arrays(done) if done else score_texts(texts, scores)
 
     return of(text)

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundlake.llm import decontaminate, language, mixing, sharding, simhash
+from fundlake.llm import decontaminate, language, mixing, sharding, simhash, warc
+from fundlake.session import checkpoint_dir
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -53,3 +54,12 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     model = spark.sparkContext.broadcast(language.train(docs.where(~held_out)))
     return docs.select("doc_id", held_out.alias("held_out"), language.predict("text", model).alias("p")).select(
         "doc_id", "held_out", F.col("p.lang").alias("lang_pred"), "p.score")
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """All pages written to web archives, then to new ones that hold equal payloads once, as read back from these."""
+    base = f"{checkpoint_dir(spark)}/archive-{uuid.uuid4().hex}"
+    warc.write_archive(warc.page_records(table(spark, folder, "pages")), f"{base}/captured")
+    warc.deduplicate_archive(spark, f"{base}/captured", f"{base}/kept")
+    return warc.revisited_pages(warc.read_archive(spark, f"{base}/kept", with_payload=False)).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")

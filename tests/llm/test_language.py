@@ -24,7 +24,7 @@ def test_unseen_words_back_off_to_pieces(spark):
     model = language.train(spark.createDataFrame(rows, "text string, lang string"))
     assert model.languages == ["en", "es"]
     texts = pa.array(["Thethe", "canción!", None, "", "12 -- 4", "the", "ж"])
-    out = language.score_texts(texts, model, {}).to_pylist()
+    out = language.score_texts(texts, language.WordScores(model)).to_pylist()
     assert [r["lang"] for r in out] == ["en", "es", "und", "und", "und", "en", "en"]
     assert out[2]["score"] == 0 and out[6]["score"] == 0.5
 
