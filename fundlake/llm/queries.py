@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundlake.llm import decontaminate, language, mixing, sharding, simhash, warc
+from fundlake.llm import decontaminate, embeddings, language, mixing, sharding, simhash, warc
 from fundlake.session import checkpoint_dir
 
 
@@ -63,3 +63,9 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     warc.deduplicate_archive(spark, f"{base}/captured", f"{base}/kept")
     return warc.revisited_pages(warc.read_archive(spark, f"{base}/kept", with_payload=False)).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def embedding_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and groups of all vectors whose labels are equal and whose cosine is 0.93 or more."""
+    vectors = embeddings.vector_links(table(spark, folder, "embeddings"), least=0.93)
+    return vectors.select("vec_id", "n_links", "component_id", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(False)).alias("kept"))
