@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundlake.llm import decontaminate, embeddings, language, mixing, sharding, simhash, warc
+from fundlake.llm import decontaminate, embeddings, language, mixing, repeats, sharding, simhash, warc
 from fundlake.session import checkpoint_dir
 
 
@@ -69,3 +69,9 @@ def embedding_links(spark: SparkSession, folder: str) -> DataFrame:
     """Links and groups of all vectors whose labels are equal and whose cosine is 0.93 or more."""
     vectors = embeddings.vector_links(table(spark, folder, "embeddings"), least=0.93)
     return vectors.select("vec_id", "n_links", "component_id", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(False)).alias("kept"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents without the 13-word passages that a document with a smaller id has."""
+    out = repeats.remove_repeats(table(spark, folder, "documents"), length=13)
+    return out.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
