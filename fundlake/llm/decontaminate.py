@@ -20,7 +20,7 @@ from fundlake.llm.phrase_index import PhraseIndex
 from fundlake.llm.words import NOT_ALPHANUMERIC, slices, split_words
 
 #: Text indexed at once, and benchmark text searched in one go; more is searched in several.
-INDEXED_BYTES, ITEM_BYTES = 16 << 20, 32 << 20
+INDEXED_BYTES, ITEM_BYTES = 4 << 20, 32 << 20
 HITS = pa.struct([("first", pa.int64()), ("last", pa.int64()), ("start", pa.int64()), ("end", pa.int64())])
 FOUND = "struct<n_words: long, hits: array<struct<first: long, last: long, start: long, end: long>>, items: array<long>>"
 

@@ -23,8 +23,8 @@ from fundlake.llm.words import slices, split_words
 UNKNOWN = "und"
 LONGEST = 4
 NOT_LETTERS = re.compile(r"[\W\d_]+")
-SCORED_BYTES = 4 << 20
-REMEMBERED = 1 << 18
+SCORED_BYTES = 2 << 20
+REMEMBERED = 1 << 17
 
 
 class LanguageModel(NamedTuple):
