@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundlake.llm import decontaminate, embeddings, language, mixing, repeats, sharding, simhash, warc
+from fundlake.llm import decontaminate, embeddings, language, language_model, mixing, personal, repeats, sharding, simhash, warc
 from fundlake.session import checkpoint_dir
 
 
@@ -75,3 +75,18 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """All documents without the 13-word passages that a document with a smaller id has."""
     out = repeats.remove_repeats(table(spark, folder, "documents"), length=13)
     return out.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How probable a language model finds every document, learnt from nine tenths of them."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0, F.lit(False))
+    return language_model.score_documents(table(spark, folder, "documents"), held_out)
+
+
+def personal_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts and digest of the strict matches, and all spans."""
+    docs = table(spark, folder, "documents")
+    found = docs.select("doc_id", personal.personal_data("text", personal.fit_judge(docs)).alias("f"))
+    count = lambda kind: F.size(F.filter("f.base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    text = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+    return found.select("doc_id", *[count(k) for k in personal.KINDS], F.sha2(text("f.base"), 256).alias("base_sha256"), text("f.spans").alias("spans"))
