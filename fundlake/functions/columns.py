@@ -50,7 +50,7 @@ def zero_if_null(col: Column) -> Column:
 
 def money_text(col: Column) -> Column:
     """1234567.891 -> '1,234,567.89' (comma thousands, two decimals, half up); null as 0."""
-    return F.format_number(F.coalesce(col, F.lit(0.0)).cast("decimal(38,10)"), 2)
+    return F.format_number(F.round(F.coalesce(col, F.lit(0.0)).cast("decimal(38,10)"), 2), 2)
 
 
 def count_text(col: Column) -> Column:

@@ -61,12 +61,12 @@ def gain_distribution(summary: DataFrame) -> DataFrame:
 
 
 def gain_histogram(summary: DataFrame, low: float = -100.0, high: float = 100.0, bins: int = 20) -> DataFrame:
-    """Binned counts of gain percent (values outside [low, high) fall in the end bins)."""
+    """Binned counts of gain percent (values outside [low, high) fall in the end bins; nulls in none)."""
     b = F.width_bucket(F.col("gain_percent"), F.lit(low), F.lit(high), F.lit(bins))
     b = F.least(F.greatest(b, F.lit(1)), F.lit(bins))
     width = (high - low) / bins
     return (
-        summary.groupBy(b.alias("bin")).agg(F.count(F.lit(1)).alias("client_count"))
+        summary.filter(F.col("gain_percent").isNotNull()).groupBy(b.alias("bin")).agg(F.count(F.lit(1)).alias("client_count"))
         .select("bin", (F.lit(low) + (F.col("bin") - 1) * width).alias("lower"),
                 (F.lit(low) + F.col("bin") * width).alias("upper"), "client_count")
         .orderBy("bin")
