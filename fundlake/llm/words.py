@@ -84,13 +84,17 @@ def hash_words(words: Words) -> np.ndarray:
     """A 64-bit hash of each word: random numbers by byte, times powers of an odd number by place."""
     if not len(words.origin):
         return np.zeros(0, np.uint64)
-    lengths = words.lengths
-    place = np.arange(len(words.data)) - np.repeat(words.starts[:-1], lengths)
-    powers = np.full(int(lengths.max()), 0x9E3779B97F4A7C15, np.uint64)
+    powers = np.full(int(words.lengths.max()), 0x9E3779B97F4A7C15, np.uint64)
     powers[0] = 1
     powers = np.multiply.accumulate(powers)
     values = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0xD1342543DE82EF95))
-    return mix(np.add.reduceat(values[words.data] * powers[place], words.starts[:-1]) + lengths.astype(np.uint64))
+    sums = np.empty(len(words.origin), np.uint64)
+    for i in range(0, len(sums), 1 << 14):  # pieces that stay in the processor's cache
+        starts = words.starts[i : i + (1 << 14) + 1]
+        first = starts[:-1] - starts[0]
+        place = np.arange(starts[-1] - starts[0]) - np.repeat(first, np.diff(starts))
+        sums[i : i + (1 << 14)] = np.add.reduceat(values[words.data[starts[0] : starts[-1]]] * powers[place], first)
+    return mix(sums + words.lengths.astype(np.uint64))
 
 
 def pair_hash(left: np.ndarray, right: np.ndarray) -> np.ndarray:
