@@ -124,11 +124,11 @@ def question_answer_batch(
 
 def report_statement_batch(
     summary: DataFrame, perf: DataFrame, schemes: DataFrame, amcs: DataFrame, sips: DataFrame,
-    executive: DataFrame, narratives: DataFrame | None = None, folder: str | None = None,
+    redemptions: DataFrame, executive: DataFrame, narratives: DataFrame | None = None, folder: str | None = None,
 ) -> DataFrame:
-    """One statement page per client, advisor, scheme and fund house plus the
-    executive page, written as a table of (file_name, mart, entity_id, html)."""
-    bundles = reports.entity_bundles(summary, perf, schemes, amcs, sips).unionByName(
+    """Statement pages of every client, advisor, scheme and fund house plus the executive
+    page, written as a table of (file_name, mart, entity_id, part, html)."""
+    bundles = reports.entity_bundles(summary, perf, schemes, amcs, sips, redemptions).unionByName(
         reports.executive_uniform(executive, perf, schemes)
     )
     pages = reports.report_statements(bundles, narratives)

@@ -55,29 +55,57 @@ def test_exact_name_wins_over_longer_names(spark):
     assert got[9] == ("ambiguous", None, 2)
 
 
+PERF = ("advisor_id bigint, advisor_name string, total_clients bigint, total_aum double, total_commission double, "
+        "total_revenue double, average_client_aum double, active_sip_count bigint, last_updated_date date")
+SUMMARY = ("client_id bigint, client_name string, advisor_name string, total_investment double, current_value double, "
+           "gain_loss double, gain_percent double, active_scheme_count bigint, total_units double, last_updated_date date")
+SCHEMES = ("scheme_id bigint, scheme_name string, amc_name string, category_name string, investor_count bigint, "
+           "total_aum double, average_return double, units_held double, latest_nav double")
+AMCS = "amc_id bigint, amc_name string, total_aum double, investor_count bigint, scheme_count bigint, average_return double"
+SIPS = ("client_id bigint, client_name string, scheme_name string, installment_count bigint, total_sip_amount bigint, "
+        "total_units double, latest_nav double, current_value double")
+REDEMPTIONS = ("client_id bigint, client_name string, scheme_name string, redemption_count bigint, redeemed_amount double, "
+               "redeemed_units double, redemption_month int, redemption_year int")
+DAY = dt.date(2026, 6, 30)
+
+
+def bundles_of(spark, perf, summary, sips=(), redemptions=(), **kwargs):
+    table = lambda rows, schema: spark.createDataFrame(list(rows), schema)
+    return reports.entity_bundles(table(summary, SUMMARY), table(perf, PERF), table([], SCHEMES), table([], AMCS),
+                                  table(sips, SIPS), table(redemptions, REDEMPTIONS), **kwargs)
+
+
 def test_statement_escapes_html(spark):
-    perf = spark.createDataFrame([(1, "<b>Ann</b>", 10, 5.0, 1.0, 1.0, 0.5, 2, dt.date(2026, 6, 30))],
-                                 "advisor_id bigint, advisor_name string, total_clients bigint, total_aum double, "
-                                 "total_commission double, total_revenue double, average_client_aum double, "
-                                 "active_sip_count bigint, last_updated_date date")
-    summary = spark.createDataFrame([(7, "C & D", "<b>Ann</b>", 1.0, 2.0, 1.0, 100.0, 1, 1.0, dt.date(2026, 6, 30))],
-                                    "client_id bigint, client_name string, advisor_name string, total_investment double, "
-                                    "current_value double, gain_loss double, gain_percent double, active_scheme_count bigint, "
-                                    "total_units double, last_updated_date date")
-    empty_schemes = spark.createDataFrame([], "scheme_id bigint, scheme_name string, amc_name string, category_name string, "
-                                              "investor_count bigint, total_aum double, average_return double, "
-                                              "units_held double, latest_nav double")
-    empty_amcs = spark.createDataFrame([], "amc_id bigint, amc_name string, total_aum double, investor_count bigint, "
-                                           "scheme_count bigint, average_return double")
-    empty_sips = spark.createDataFrame([], "client_id bigint, client_name string, scheme_name string, installment_count bigint, "
-                                           "total_sip_amount bigint, total_units double, latest_nav double, current_value double")
-    bundles = reports.entity_bundles(summary, perf, empty_schemes, empty_amcs, empty_sips)
+    bundles = bundles_of(spark, [(1, "<b>Ann</b>", 10, 5.0, 1.0, 1.0, 0.5, 2, DAY)],
+                         [(7, "C & D", "<b>Ann</b>", 1.0, 2.0, 1.0, 100.0, 1, 1.0, DAY)])
     pages = {r.mart: r for r in reports.report_statements(bundles).collect()}
     html = pages["advisor"].html
     assert "<b>Ann</b>" not in html and "&lt;b&gt;Ann&lt;/b&gt;" in html and "C &amp; D" in html
     assert pages["advisor"].file_name == "report_advisor_1.html"
 
 
+def test_every_related_row_is_in_bundles_prompts_and_pages(spark):
+    names = {f"Client-{i:02d}" for i in range(25)}
+    bundles = bundles_of(spark, [(1, "Ann", 25, 5.0, 1.0, 1.0, 0.5, 2, DAY)],
+                         [(i, n, "Ann", 1.0, float(i), 1.0, 100.0, 1, 1.0, DAY) for i, n in enumerate(sorted(names))], part_rows=10)
+    advisor = bundles.where("mart = 'advisor'").cache()
+    parts = advisor.collect()
+    assert len(parts) > 1 and {r.parts for r in parts} == {3} and {r.related_rows for r in parts} == {25}
+    assert sorted(x.label for r in parts for x in r.related) == sorted(names)
+    for texts in ([r.prompt for r in reports.report_prompts(advisor).collect()], [r.html for r in reports.report_statements(advisor).collect()]):
+        assert all(any(n in t for t in texts) for n in names)
+    preview = reports.related_previews(advisor).collect()
+    assert len(preview) == 1 and [r[1] for r in preview[0].rows] == [f"Client-{i:02d}" for i in range(24, 14, -1)]
+    assert reports.chart_series(advisor).count() == 8 and reports.report_kpis(advisor).count() == 5
+
+
+def test_client_bundle_has_sips_and_redemptions(spark):
+    bundles = bundles_of(spark, [], [(7, "Cy", "Ann", 1.0, 2.0, 1.0, 100.0, 1, 1.0, DAY)],
+                         [(7, "Cy", "Growth", 3, 300, 30.0, 10.0, 300.0)], [(7, "Cy", "Growth", 1, 50.0, 5.0, 4, 2026)])
+    (row,) = bundles.collect()
+    assert [x.cells[:4] for x in row.related] == [["SIP", "Growth", "", "3"], ["redemption", "Growth", "2026-04", "1"]]
+
+
 def test_threshold_operators(spark):
     df = spark.createDataFrame([(1, "a", 5.0), (2, "b", 10.0), (3, "c", None)], "client_id bigint, client_name string, gain_percent double")
     def ids(op):
