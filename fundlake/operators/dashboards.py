@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fundlake.functions.columns import date_key
+
 
 def top(df: DataFrame, by: str, n: int, cols: list[str], ascending: bool = False, tie: str | None = None) -> DataFrame:
     order = [F.col(by).asc_nulls_last() if ascending else F.col(by).desc_nulls_last()]
@@ -185,24 +187,19 @@ def top_schemes_by_redemption(redemptions: DataFrame, n: int = 10) -> DataFrame:
     return top(g, "total_redeemed", n, ["scheme_name", "total_redeemed"], tie="scheme_name")
 
 
-def monthly_net_flow(fact_sips: DataFrame, redemptions: DataFrame) -> DataFrame:
+def monthly_net_flow(installments: DataFrame, redemptions: DataFrame) -> DataFrame:
     """SIP inflow (installments inside the calendar) minus redemption outflow per month;
-    a month present on one side only counts 0 on the other. Lump sums are excluded."""
+    a month present on one side only counts 0 on the other. Lump sums are excluded.
+    Redemptions outside the calendar form one row without a month."""
     from fundlake.operators.marts import calendar_part
 
-    inflow = (
-        fact_sips.select(
-            calendar_part(F.col("date_key"), "year").alias("year"),
-            calendar_part(F.col("date_key"), "month").alias("month"),
-            "installment_amount",
-        )
-        .filter(F.col("year").isNotNull())
-        .groupBy("year", "month").agg(F.sum("installment_amount").cast("double").alias("sip_inflow"))
-    )
-    outflow = (
-        redemptions.groupBy(F.col("redemption_year").alias("year"), F.col("redemption_month").alias("month"))
-        .agg(F.sum("redeemed_amount").alias("redemption_outflow"))
-    )
+    def monthly(rows: DataFrame, day: str, amount: str, name: str) -> DataFrame:
+        key = date_key(F.col(day))
+        return rows.groupBy(calendar_part(key, "year").alias("year"), calendar_part(key, "month").alias("month")).agg(
+            F.sum(amount).cast("double").alias(name))
+
+    inflow = monthly(installments, "installment_date", "installment_amount", "sip_inflow").filter(F.col("year").isNotNull())
+    outflow = monthly(redemptions, "redemption_date", "redeemed_amount", "redemption_outflow")
     j = inflow.join(outflow, ["year", "month"], "full_outer")
     sip = F.coalesce(F.col("sip_inflow"), F.lit(0.0))
     red = F.coalesce(F.col("redemption_outflow"), F.lit(0.0))

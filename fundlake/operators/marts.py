@@ -20,19 +20,20 @@ def _snap_day(snapshot_date: DataFrame) -> DataFrame:
 
 
 def client_portfolio_summary(
-    snapshot: DataFrame, dim_client: DataFrame, dim_advisor: DataFrame, snapshot_date: DataFrame
+    snapshot: DataFrame, dim_client: DataFrame, dim_advisor: DataFrame
 ) -> DataFrame:
     """Per client on the snapshot date. All rows with a null client_key form one group."""
     per_scheme = snapshot.groupBy("client_key", "scheme_key").agg(
         F.sum("cost_value").alias("_cost"), F.sum("market_value").alias("_mv"),
         F.sum("units_held").alias("_units"), F.max("advisor_key").alias("_adv"),
         F.max(F.when(F.col("units_held") > 0, F.lit(1)).otherwise(F.lit(0))).alias("_held"),
+        F.max("nav_date").alias("_day"),
     )
     per_client = per_scheme.groupBy("client_key").agg(
         F.sum("_cost").alias("total_investment"),
         F.sum("_mv").alias("current_value"),
         F.sum("_units").alias("total_units"),
-        F.max("_adv").alias("_adv"),
+        F.max("_adv").alias("_adv"), F.max("_day").alias("last_updated_date"),
         F.count(F.when((F.col("_held") == 1) & F.col("scheme_key").isNotNull(), F.lit(1))).alias("active_scheme_count"),
     )
     c = dim_client.select(F.col("client_key").alias("_ck"), "client_id", "client_name")
@@ -40,7 +41,6 @@ def client_portfolio_summary(
     out = (
         per_client.join(c, per_client["client_key"] == c["_ck"], "left")
         .join(a, per_client["_adv"] == a["_ak"], "left")
-        .crossJoin(_snap_day(snapshot_date))
     )
     gain = F.col("current_value") - F.col("total_investment")
     return out.select(
@@ -119,10 +119,11 @@ def _scheme_measures(snapshot: DataFrame) -> DataFrame:
     )
 
 
-def scheme_nav(snapshot: DataFrame) -> DataFrame:
-    """The greatest snapshot NAV per scheme_key."""
-    return snapshot.filter(F.col("scheme_key").isNotNull()).groupBy("scheme_key").agg(
-        F.max("latest_nav").alias("latest_nav")
+def scheme_nav(nav: DataFrame, dim_scheme: DataFrame, snapshot_date: DataFrame) -> DataFrame:
+    """The greatest NAV on the snapshot day per scheme_key."""
+    day = nav.join(F.broadcast(snapshot_date), nav["nav_date"] == snapshot_date["snapshot_date"])
+    return day.join(dim_scheme.select("scheme_id", "scheme_key"), "scheme_id").groupBy("scheme_key").agg(
+        F.max("nav").alias("latest_nav")
     )
 
 
@@ -170,7 +171,7 @@ def revenue_by_advisor_month(fact_commissions: DataFrame, dim_advisor: DataFrame
 
 
 def sip_analytics(
-    fact_sips: DataFrame, dim_client: DataFrame, dim_scheme: DataFrame, snapshot: DataFrame
+    fact_sips: DataFrame, dim_client: DataFrame, dim_scheme: DataFrame, nav: DataFrame, snapshot_date: DataFrame
 ) -> DataFrame:
     """Per (client_key, scheme_key) of the installments, with the scheme's snapshot NAV."""
     g = fact_sips.groupBy("client_key", "scheme_key").agg(
@@ -180,7 +181,7 @@ def sip_analytics(
     )
     c = dim_client.select(F.col("client_key").alias("_ck"), "client_id", "client_name")
     s = dim_scheme.select(F.col("scheme_key").alias("_sk"), "scheme_name")
-    n = scheme_nav(snapshot).withColumnRenamed("scheme_key", "_nk")
+    n = scheme_nav(nav, dim_scheme, snapshot_date).withColumnRenamed("scheme_key", "_nk")
     out = (
         g.join(c, g["client_key"] == c["_ck"], "left")
         .join(s, g["scheme_key"] == s["_sk"], "left")
@@ -244,7 +245,7 @@ def amc_business(dim_amc: DataFrame, dim_scheme: DataFrame, snapshot: DataFrame)
 
 def executive_dashboard(
     dim_client: DataFrame, dim_advisor: DataFrame, snapshot: DataFrame,
-    fact_transactions: DataFrame, fact_redemptions: DataFrame, fact_commissions: DataFrame,
+    purchases: DataFrame, redemptions: DataFrame, commissions: DataFrame,
     registrations: DataFrame, snapshot_date: DataFrame, run_date=None,
 ) -> DataFrame:
     """One row of company-wide figures; each part is a global aggregate, so the
@@ -257,9 +258,9 @@ def executive_dashboard(
             F.sum("market_value").alias("total_aum"),
             F.count_distinct(F.when((F.col("units_held") > 0), F.col("scheme_key"))).alias("active_schemes"),
         ),
-        fact_transactions.agg(F.sum("amount").alias("total_investment")),
-        fact_redemptions.agg(F.sum("redeemed_amount").alias("total_redemption")),
-        fact_commissions.agg(F.sum("commission_amount").alias("total_revenue")),
+        purchases.agg(F.sum("amount").alias("total_investment")),
+        redemptions.agg(F.sum("redeemed_amount").alias("total_redemption")),
+        commissions.agg(F.sum("commission_amount").alias("total_revenue")),
         registrations.filter(F.col("status") == "ACTIVE").agg(F.count_distinct("sip_id").alias("active_sips")),
         snapshot_date.select(F.col("snapshot_date").alias("_snap")),
     ]

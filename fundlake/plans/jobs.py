@@ -155,8 +155,7 @@ def advisor_aum_check(spark, folder):
     the calendar, which is the latest calendar date the fact holds."""
     m = model(spark, folder)
     in_calendar = m.nav.filter(F.col("nav_date") <= F.lit(CALENDAR_END))
-    day = holdings.snapshot_date(m.running_positions, in_calendar)
-    rows = holdings.latest_snapshot(m.intervals, m.nav, day)
+    rows = m.snapshot_on(holdings.snapshot_date(m.holding_ledger, in_calendar))
     return checks.advisor_aum_check(rows, m.dim_advisor, m.dim_time)
 
 
@@ -312,7 +311,7 @@ def top_schemes_by_redemption(spark, folder):
 
 def monthly_net_flow(spark, folder):
     m = model(spark, folder)
-    return dashboards.monthly_net_flow(m.fact_sip_installments, m.redemption_analytics)
+    return dashboards.monthly_net_flow(m.silver("sip_installments"), m.silver("redemptions"))
 
 
 # look-ups and analytics
@@ -465,14 +464,16 @@ def client_bundles(spark, folder):
 
 def _bundles(m: Model) -> DataFrame:
     return reports.entity_bundles(
-        m.client_portfolio_summary, m.advisor_performance, m.scheme_performance, m.amc_business, m.sip_analytics
+        m.client_portfolio_summary, m.advisor_performance, m.scheme_performance, m.amc_business, m.sip_analytics,
+        m.redemption_analytics,
     ).unionByName(reports.executive_uniform(m.executive_dashboard, m.advisor_performance, m.scheme_performance))
 
 
 def entity_bundles(spark, folder):
     m = model(spark, folder)
     return reports.entity_bundles(
-        m.client_portfolio_summary, m.advisor_performance, m.scheme_performance, m.amc_business, m.sip_analytics
+        m.client_portfolio_summary, m.advisor_performance, m.scheme_performance, m.amc_business, m.sip_analytics,
+        m.redemption_analytics,
     ).filter(F.col("mart") != "client")
 
 
@@ -501,7 +502,7 @@ def report_statement_batch(spark, folder):
     m = model(spark, folder)
     return publish.report_statement_batch(
         m.client_portfolio_summary, m.advisor_performance, m.scheme_performance, m.amc_business,
-        m.sip_analytics, m.executive_dashboard,
+        m.sip_analytics, m.redemption_analytics, m.executive_dashboard,
     )
 
 
@@ -591,8 +592,6 @@ def vector_index_build(spark, folder):
 def trade_feed_stream(spark, folder):
     base = work_dir(spark, "trade-feed")
     table = f"{base}/silver_purchases"
-    query = trade_feed.start_purchase_stream(
-        spark, folder, table, f"{base}/_checkpoint", file_pattern="purchases.parquet"
-    )
+    query = trade_feed.start_purchase_stream(spark, raw_path(folder, "purchases"), table, f"{base}/_checkpoint")
     query.awaitTermination()
     return trade_feed.read_live(spark, table).select(*[f.name for f in RAW_SCHEMAS["purchases"].fields])

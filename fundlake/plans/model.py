@@ -48,12 +48,6 @@ class Model:
     def from_folder(cls, spark: SparkSession, folder: str, **kwargs) -> Model:
         return cls(spark, RawFolder(spark, folder), **kwargs)
 
-    def with_fill(self, fill: str) -> Model:
-        other = Model(self.spark, self._raw, fill=fill, run_date=self.run_date, cleaned=self.cleaned,
-                      dense_keys=self.dense)
-        other._silver = self._silver
-        return other
-
     def use(self, name: str, df: DataFrame) -> None:
         """Replace one layer of the model, e.g. with a table read back after a write,
         so that later plans start from the stored table instead of recomputing it."""
@@ -149,17 +143,25 @@ class Model:
 
     @cached_property
     def snapshot_date(self) -> DataFrame:
-        return holdings.snapshot_date(self.running_positions, self.nav)
+        return holdings.snapshot_date(self.holding_ledger, self.nav)
 
     @cached_property
     def latest_snapshot(self) -> DataFrame:
-        return holdings.latest_snapshot(self.intervals, self.nav, self.snapshot_date)
+        return self.snapshot_on(self.snapshot_date)
+
+    def snapshot_on(self, day: DataFrame) -> DataFrame:
+        """Holdings valued on the one NAV day that ``day`` (snapshot_date) holds."""
+        if self.fill == "exact":
+            return holdings.latest_snapshot(self.intervals, self.nav, day)
+        held = holdings.positions_on(self.holding_ledger, self.silver("folios"), day)
+        return holdings.latest_snapshot(
+            holdings.key_intervals(held, self.client_advisor_lookup, self.dim_scheme), self.nav, day)
 
     # marts
     @cached_property
     def client_portfolio_summary(self) -> DataFrame:
         return marts.client_portfolio_summary(
-            self.latest_snapshot, self.dim_client, self.dim_advisor, self.snapshot_date
+            self.latest_snapshot, self.dim_client, self.dim_advisor
         )
 
     @cached_property
@@ -185,7 +187,7 @@ class Model:
 
     @cached_property
     def sip_analytics(self) -> DataFrame:
-        return marts.sip_analytics(self.fact_sip_installments, self.dim_client, self.dim_scheme, self.latest_snapshot)
+        return marts.sip_analytics(self.fact_sip_installments, self.dim_client, self.dim_scheme, self.nav, self.snapshot_date)
 
     @cached_property
     def redemption_analytics(self) -> DataFrame:
@@ -198,8 +200,8 @@ class Model:
     @cached_property
     def executive_dashboard(self) -> DataFrame:
         return marts.executive_dashboard(
-            self.dim_client, self.dim_advisor, self.latest_snapshot, self.fact_transactions,
-            self.fact_redemptions, self.fact_commissions, self.silver("sip_registrations"),
+            self.dim_client, self.dim_advisor, self.latest_snapshot, self.silver("purchases"),
+            self.silver("redemptions"), self.silver("commissions"), self.silver("sip_registrations"),
             self.snapshot_date, self.run_date,
         )
 

@@ -61,17 +61,14 @@ def read_live(spark: SparkSession, path: str) -> DataFrame:
 def start_purchase_stream(
     spark: SparkSession, source: str, table_path: str, checkpoint: str,
     buckets: int = merge.DEFAULT_BUCKETS, files_per_batch: int | None = None, available_now: bool = True,
-    file_pattern: str | None = None,
 ):
-    """Start the stream from the purchase Parquet files in the folder ``source``
-    (only files matching ``file_pattern`` when given) into the stored table; returns
-    the StreamingQuery."""
+    """Start the stream from ``source``, a folder of purchase Parquet files or a single file,
+    into the stored table; returns the StreamingQuery."""
     reader = spark.readStream.schema(RAW_SCHEMAS["purchases"])
-    if file_pattern:
-        reader = reader.option("pathGlobFilter", file_pattern)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    stream = reader.parquet(source)
+    parent, _, name = source.rstrip("/").rpartition("/")
+    stream = reader.parquet(f"{parent}/{{{name}}}")  # as a pattern, since a plain path may not be a file
 
     def merge_batch(df: DataFrame, batch_id: int) -> None:
         upsert(df.sparkSession, table_path, df, buckets=buckets)

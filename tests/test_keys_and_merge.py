@@ -80,13 +80,13 @@ def test_out_of_order_copy_cannot_revive_a_cancelled_key(spark):
 
 def test_stream_ends_with_clean_purchases(spark, small_dir):
     base = work_dir(spark, "stream-test")
-    q = trade_feed.start_purchase_stream(spark, small_dir, f"{base}/t", f"{base}/ckpt", file_pattern="purchases.parquet")
+    q = trade_feed.start_purchase_stream(spark, f"{small_dir}/purchases.parquet", f"{base}/t", f"{base}/ckpt")
     q.awaitTermination()
     purchases = read_raw(spark, small_dir, "purchases")
     got = _rows(trade_feed.read_live(spark, f"{base}/t").select(*purchases.columns))
     assert got == _rows(clean.clean_purchases(purchases))
     # a restart from the same checkpoint finds nothing new and changes nothing
-    q2 = trade_feed.start_purchase_stream(spark, small_dir, f"{base}/t", f"{base}/ckpt", file_pattern="purchases.parquet")
+    q2 = trade_feed.start_purchase_stream(spark, f"{small_dir}/purchases.parquet", f"{base}/t", f"{base}/ckpt")
     q2.awaitTermination()
     assert _rows(trade_feed.read_live(spark, f"{base}/t").select(*purchases.columns)) == got
 
@@ -95,3 +95,12 @@ def test_stored_rows_are_bucketed(spark):
     df = spark.createDataFrame([(i, 1.0, 1.0, 1.0) for i in range(20)], "transaction_id bigint, amount double, units double, nav double")
     buckets = {r._bucket for r in merge.stored_rows(df, "transaction_id", 4).collect()}
     assert buckets <= {0, 1, 2, 3}
+
+
+def test_stream_reads_a_folder_of_part_files(spark, small_dir, tmp_path):
+    rows = spark.read.parquet(f"{small_dir}/purchases.parquet")
+    rows.repartition(3).write.parquet(f"{tmp_path}/purchases.parquet")
+    query = trade_feed.start_purchase_stream(spark, f"{tmp_path}/purchases.parquet", f"{tmp_path}/t", f"{tmp_path}/ckpt")
+    query.awaitTermination()
+    from fundlake.operators.clean import clean_purchases
+    assert trade_feed.read_live(spark, f"{tmp_path}/t").count() == clean_purchases(rows).count() > 0
