@@ -16,12 +16,6 @@ from pyspark.sql import functions as F
 from fundlake.functions.columns import count_text, money_text
 from fundlake.operators import questions as qtags
 
-# The name column of each mart.
-NAME_FIELD = {
-    "advisor": "advisor_name", "scheme": "scheme_name", "client": "client_name", "revenue": "advisor_name",
-    "sip": "scheme_name", "redemption": "scheme_name", "amc": "amc_name",
-}
-
 
 def sum_by_name(mart: DataFrame, name_field: str, metric: str) -> DataFrame:
     """Sum of a metric per exact name; null names and null or non-numeric values are skipped."""

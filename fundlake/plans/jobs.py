@@ -21,7 +21,7 @@ from fundlake.operators.dimensions import CALENDAR_END
 from fundlake.plans import publish, refresh
 from fundlake.plans.model import Model
 from fundlake.schemas import RAW_SCHEMAS
-from fundlake.session import work_dir
+from fundlake.session import checkpoint_dir, work_dir
 from fundlake.sources.lake import Lake
 from fundlake.sources.raw import raw_path, read_raw
 from fundlake.streaming import trade_feed
@@ -462,19 +462,29 @@ def client_bundles(spark, folder):
     return reports.client_bundles(m.client_portfolio_summary, m.sip_analytics, m.redemption_analytics)
 
 
-def _bundles(m: Model) -> DataFrame:
+def _report_marts(spark: SparkSession, folder: str) -> Model:
+    """A model whose snapshot and report marts are stored, as bundles read each of them several times."""
+    checkpoint_dir(spark)
+    m = model(spark, folder)
+    for name in ("snapshot_date", "latest_snapshot", *(v for k, v in Model.MARTS.items() if k != "revenue")):
+        m.use(name, getattr(m, name).checkpoint())
+    return m
+
+
+def _entity_bundles(m: Model) -> DataFrame:
     return reports.entity_bundles(
         m.client_portfolio_summary, m.advisor_performance, m.scheme_performance, m.amc_business, m.sip_analytics,
         m.redemption_analytics,
-    ).unionByName(reports.executive_uniform(m.executive_dashboard, m.advisor_performance, m.scheme_performance))
+    )
+
+
+def _bundles(spark: SparkSession, folder: str) -> DataFrame:
+    m = _report_marts(spark, folder)
+    return _entity_bundles(m).unionByName(reports.executive_uniform(m.executive_dashboard, m.advisor_performance, m.scheme_performance))
 
 
 def entity_bundles(spark, folder):
-    m = model(spark, folder)
-    return reports.entity_bundles(
-        m.client_portfolio_summary, m.advisor_performance, m.scheme_performance, m.amc_business, m.sip_analytics,
-        m.redemption_analytics,
-    ).filter(F.col("mart") != "client")
+    return _entity_bundles(_report_marts(spark, folder)).filter(F.col("mart") != "client")
 
 
 def executive_bundle(spark, folder):
@@ -483,23 +493,23 @@ def executive_bundle(spark, folder):
 
 
 def report_kpis(spark, folder):
-    return reports.report_kpis(_bundles(model(spark, folder)))
+    return reports.report_kpis(_bundles(spark, folder))
 
 
 def related_previews(spark, folder):
-    return reports.related_previews(_bundles(model(spark, folder)))
+    return reports.related_previews(_bundles(spark, folder))
 
 
 def chart_series(spark, folder):
-    return reports.chart_series(_bundles(model(spark, folder)))
+    return reports.chart_series(_bundles(spark, folder))
 
 
 def report_prompts(spark, folder):
-    return reports.report_prompts(_bundles(model(spark, folder)))
+    return reports.report_prompts(_bundles(spark, folder))
 
 
 def report_statement_batch(spark, folder):
-    m = model(spark, folder)
+    m = _report_marts(spark, folder)
     return publish.report_statement_batch(
         m.client_portfolio_summary, m.advisor_performance, m.scheme_performance, m.amc_business,
         m.sip_analytics, m.redemption_analytics, m.executive_dashboard,
