@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundlake.llm.words import slices, split_words
@@ -25,6 +25,8 @@ LONGEST = 4
 NOT_LETTERS = re.compile(r"[\W\d_]+")
 SCORED_BYTES = 2 << 20
 REMEMBERED = 1 << 17
+#: What each language has in the model at least, as far as it has so many: different texts (about) and words.
+LEAST_TEXTS, LEAST_WORDS = 2_000, 1_000
 
 
 class LanguageModel(NamedTuple):
@@ -58,12 +60,19 @@ def log_frequencies(names: list[str], languages: np.ndarray, counts: np.ndarray,
 def train(docs: DataFrame, most_docs: int = 20_000, most_words: int = 50_000) -> LanguageModel:
     """Learns from ``docs`` (text, lang), of which rows without a language count for nothing.
 
-    Reads a sample of about ``most_docs`` documents, the same share of each language's text hashes, and
-    keeps the ``most_words`` most frequent pairs of word and language, which bounds the model."""
+    Reads a sample of about ``most_docs`` documents, the same share of each language's text hashes but more
+    of rare languages, and keeps the ``most_words`` most frequent pairs of word and language besides the most
+    frequent words of each language. So the model is bounded and has every language."""
     known = docs.where("lang is not null and text is not null").select("text", "lang")
-    total = known.count()
+    sizes = known.groupBy("lang").agg(F.count("*").alias("n"), F.approx_count_distinct(F.xxhash64("text")).alias("texts")).collect()
+    total = sum(r.n for r in sizes)
     step = 1 << 30
-    sample = known.where(F.pmod(F.xxhash64("text"), F.lit(step)) < int(step * min(1.0, most_docs / max(1, total))))
+    share = most_docs / max(1, total)
+    rare = {r.lang: int(step * min(1.0, LEAST_TEXTS / r.texts)) for r in sizes if LEAST_TEXTS / r.texts > share}
+    limit = F.lit(int(step * min(1.0, share)))
+    if rare:
+        limit = F.coalesce(F.create_map(*[F.lit(x) for pair in rare.items() for x in pair])[F.col("lang")], limit)
+    sample = known.where(F.pmod(F.xxhash64("text"), F.lit(step)) < limit)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, Counter] = defaultdict(Counter)
@@ -77,7 +86,9 @@ def train(docs: DataFrame, most_docs: int = 20_000, most_words: int = 50_000) ->
             yield pa.RecordBatch.from_arrays([pa.array([lang] * len(merged)), pa.array(merged.keys(), pa.string()), pa.array(merged.values(), pa.int64())], ["lang", "word", "n"])
 
     counted = sample.mapInArrow(count, "lang string, word string, n long").where("word != ''").groupBy("lang", "word").agg(F.sum("n").alias("n"))
-    rows = counted.orderBy(F.desc("n"), "word", "lang").limit(most_words).collect()
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
+    own = counted.withColumn("place", place).where(F.col("place") <= LEAST_WORDS).drop("place")
+    rows = sorted(set(counted.orderBy(F.desc("n"), "word", "lang").limit(most_words).union(own).collect()))
     languages = sorted({r.lang for r in rows})
     if not rows:
         return LanguageModel([], {}, {}, np.zeros((0, 0), np.float32))

@@ -29,6 +29,13 @@ def test_unseen_words_back_off_to_pieces(spark):
     assert out[2]["score"] == 0 and out[6]["score"] == 0.5
 
 
+def test_rare_languages_stay(spark):
+    common = [(" ".join(f"th{a}{b}" for b in "abcdefghij") + f" w{'x' * i}", "en") for i in range(300) for a in "klmno"]
+    model = language.train(spark.createDataFrame([*common, ("ĝis ĉiuj ŝanĝoj", "eo")], "text string, lang string"), most_docs=50, most_words=40)
+    assert model.languages == ["en", "eo"]
+    assert language.score_texts(pa.array(["ĉiuj ŝanĝoj"]), language.WordScores(model)).to_pylist()[0]["lang"] == "eo"
+
+
 def test_nothing_to_learn_from(spark):
     empty = spark.createDataFrame([], "text string, lang string")
     model = spark.sparkContext.broadcast(language.train(empty))
