@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundlake.llm import decontaminate, embeddings, language, language_model, mixing, personal, repeats, sharding, simhash, warc
+from fundlake.llm import decontaminate, embeddings, language, language_model, link_trust, mixing, personal, repeats, sharding, simhash, warc
 from fundlake.session import checkpoint_dir
 
 
@@ -90,3 +90,15 @@ def personal_spans(spark: SparkSession, folder: str) -> DataFrame:
     count = lambda kind: F.size(F.filter("f.base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     text = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
     return found.select("doc_id", *[count(k) for k in personal.KINDS], F.sha2(text("f.base"), 256).alias("base_sha256"), text("f.spans").alias("spans"))
+
+
+#: Rules for the URLs of pages: some top-level domains by language, and two parts of one domain.
+URL_RULES = [
+    link_trust.Rule("allow", "org", "/"), link_trust.Rule("block", "example.org", "/es/"), link_trust.Rule("block", "example.org", "/en/1"),
+    link_trust.Rule("allow", "com", "/fr/"), link_trust.Rule("block", "com", "/de/"),
+]
+
+
+def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page is allowed or blocked, by the longest rule for its URL or else by its host's links."""
+    return link_trust.judge_pages(table(spark, folder, "pages"), URL_RULES)
