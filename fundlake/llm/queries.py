@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundlake.llm import decontaminate, embeddings, language, language_model, link_trust, mixing, personal, repeats, sharding, simhash, warc
+from fundlake.llm import decontaminate, embeddings, language, language_model, link_trust, mixing, personal, repeats, sharding, simhash, warc, whitening
 from fundlake.session import checkpoint_dir
 
 
@@ -102,3 +102,8 @@ URL_RULES = [
 def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page is allowed or blocked, by the longest rule for its URL or else by its host's links."""
     return link_trust.judge_pages(table(spark, folder, "pages"), URL_RULES)
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """All vectors on their 16 strongest principal components, scaled to equal spread."""
+    return whitening.whiten(table(spark, folder, "embeddings"), count=16)
