@@ -25,11 +25,12 @@ def drop_null_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.dropna(how="any", subset=list(keys))
 
 
-def _orderable(df: DataFrame, exclude: Sequence[str]) -> list[str]:
-    return [
-        f.name for f in df.schema.fields
-        if f.name not in exclude and not isinstance(f.dataType, T.MapType)
-    ]
+def copy_order(df: DataFrame, keys: Sequence[str], latest: str | None) -> list[Column]:
+    """The total order by which one copy of a key is chosen: the latest received, then by every other
+    trimmed column, so that a copy with values wins over one with nulls."""
+    fields = [f for f in df.schema.fields if f.name not in (*keys, latest, *AUDIT_COLUMNS) and not isinstance(f.dataType, T.MapType)]
+    values = [F.trim(f.name) if isinstance(f.dataType, T.StringType) else F.col(f.name) for f in fields]
+    return [*([F.col(latest).desc_nulls_last()] if latest else []), *[v.asc_nulls_last() for v in values]]
 
 
 def dedupe_by_key(df: DataFrame, keys: Sequence[str], latest: str | None = None) -> DataFrame:
@@ -40,11 +41,7 @@ def dedupe_by_key(df: DataFrame, keys: Sequence[str], latest: str | None = None)
     ``row_number() ... = 1`` lets Spark insert a partial group limit before the shuffle,
     so resent copies are dropped map-side.
     """
-    order: list[Column] = []
-    if latest is not None:
-        order.append(F.col(latest).desc_nulls_last())
-    order += [F.col(c).asc_nulls_last() for c in _orderable(df, list(keys) + ([latest] if latest else []))]
-    w = Window.partitionBy(*keys).orderBy(*order)
+    w = Window.partitionBy(*keys).orderBy(*copy_order(df, keys, latest))
     return df.withColumn("_copy", F.row_number().over(w)).filter(F.col("_copy") == 1).drop("_copy")
 
 
@@ -56,25 +53,48 @@ def positive(*cols: str) -> Column:
     return cond
 
 
-def apply_rules(df: DataFrame, name: str) -> DataFrame:
-    """The per-table validity rules applied after de-duplication."""
+def passes_rules(name: str) -> Column:
+    """Whether the chosen copy of a key is valid; a null never passes a test."""
     if name == "investors":
-        return (
-            df.withColumn("email", F.lower("email"))
-            .withColumn("pan", F.upper("pan"))
-            .filter(F.coalesce(F.length("pan") == 10, F.lit(False)))
-        )
-    if name == "advisors":
-        return df.withColumn("status", F.upper("status"))
+        return F.coalesce(F.length(F.upper(F.trim("pan"))) == 10, F.lit(False))
     if name == "schemes":
-        return df.filter(F.coalesce((F.col("expense_ratio") > 0) & (F.col("expense_ratio") < 10), F.lit(False)))
+        return F.coalesce((F.col("expense_ratio") > 0) & (F.col("expense_ratio") < 10), F.lit(False))
     if name == "purchases":
-        return df.filter(positive("amount", "units", "nav"))
+        return positive("amount", "units", "nav")
     if name == "sip_installments":
-        return df.filter(positive("installment_amount", "units"))
+        return positive("installment_amount", "units")
     if name == "redemptions":
-        return df.filter(positive("redeemed_units", "redeemed_amount"))
-    return df
+        return positive("redeemed_units", "redeemed_amount")
+    if name == "switch_transactions":
+        return positive("amount")
+    return F.lit(True)
+
+
+def apply_rules(df: DataFrame, name: str) -> DataFrame:
+    """The per-table validity rules and letter cases applied after de-duplication."""
+    kept = df.filter(passes_rules(name))
+    if name == "investors":
+        return kept.withColumn("email", F.lower("email")).withColumn("pan", F.upper("pan"))
+    if name == "advisors":
+        return kept.withColumn("status", F.upper("status"))
+    return kept
+
+
+def rejected_rows(df: DataFrame, name: str) -> DataFrame:
+    """Every row that cleaning a table keeps out, whole and unchanged, with its one reason.
+
+    null_key: a part of its key is null. repeated: another copy of its key was chosen, valid or not.
+    invalid: it was the chosen copy and fails the table's rules. Rows with null keys never reach the
+    shuffle, so that they can't pile up in one task."""
+    spec = TABLE_SPECS[name]
+    no_key = F.lit(False)
+    for k in spec.keys:
+        no_key = no_key | F.col(k).isNull()
+    order = copy_order(df, spec.keys, spec.arrival if spec.arrival in df.columns else None)
+    copies = df.filter(~no_key).withColumn("_copy", F.row_number().over(Window.partitionBy(*spec.keys).orderBy(*order)))
+    reason = F.when(F.col("_copy") > 1, "repeated").when(~passes_rules(name), "invalid")
+    judged = copies.withColumn("reason", reason).drop("_copy").filter(F.col("reason").isNotNull())
+    return df.filter(no_key).withColumn("reason", F.lit("null_key")).unionByName(judged)
 
 
 def clean_table(df: DataFrame, name: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlake.operators import (
-    analytics, checks, clean, dashboards, derive, documents, holdings, lookups, questions, reports, retrieval,
+    analytics, benchmarks, checks, clean, dashboards, derive, documents, flows, goals, holdings, lookups, questions, reports, retrieval,
 )
 from fundlake.operators.dimensions import CALENDAR_END
 from fundlake.plans import publish, refresh
@@ -105,6 +105,10 @@ def dim_scheme(spark, folder):
     return keyed_model(spark, folder).dim_scheme
 
 
+def dim_goal(spark, folder):
+    return keyed_model(spark, folder).dim_goal
+
+
 def client_advisor_lookup(spark, folder):
     return keyed_model(spark, folder).client_advisor_lookup
 
@@ -125,6 +129,26 @@ def fact_commissions(spark, folder):
     return keyed_model(spark, folder).fact_commissions
 
 
+# goals, flows and benchmarks
+def goal_funding(spark, folder):
+    m = model(spark, folder)
+    return goals.goal_funding(m.silver("goals"), m.silver("goal_investments"))
+
+
+def scheme_monthly_flows(spark, folder):
+    m = model(spark, folder)
+    return flows.scheme_monthly_flows(*[m.silver(t) for t in ("purchases", "sip_installments", "sip_registrations", "redemptions", "switch_transactions")])
+
+
+def brokerage_reconciliation(spark, folder):
+    m = model(spark, folder)
+    return flows.brokerage_reconciliation(*[m.silver(t) for t in ("purchases", "commissions", "folios", "investors")])
+
+
+def scheme_benchmark_returns(spark, folder):
+    return benchmarks.scheme_benchmark_returns(_raw(spark, folder, "nav_history"), _raw(spark, folder, "benchmark_returns"))
+
+
 # holdings
 def holding_ledger(spark, folder):
     return model(spark, folder).holding_ledger
@@ -542,6 +566,13 @@ def silver_clean_tables(spark, folder):
     return refresh.silver_clean_tables(spark, lake)
 
 
+def quarantine_rejects(spark, folder):
+    lake = _lake(spark)
+    refresh.land_raw_tables(spark, folder, lake)
+    refresh.bronze_stamp_tables(spark, lake, _now())
+    return refresh.quarantine_rejects(spark, lake)
+
+
 def _through_silver(spark, folder) -> Lake:
     lake = _lake(spark)
     refresh.land_raw_tables(spark, folder, lake)

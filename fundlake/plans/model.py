@@ -15,7 +15,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundlake.operators import clean, dimensions, facts, holdings, marts
+from fundlake.operators import clean, dimensions, facts, goals, holdings, marts
 from fundlake.sources.raw import RawFolder
 
 
@@ -88,6 +88,10 @@ class Model:
     def client_advisor_lookup(self) -> DataFrame:
         return dimensions.client_advisor_lookup(self.dim_client, self.dim_advisor)
 
+    @cached_property
+    def dim_goal(self) -> DataFrame:
+        return goals.dim_goal(self.silver("goals"), self.dense)
+
     # event facts
     @cached_property
     def fact_transactions(self) -> DataFrame:

@@ -81,6 +81,18 @@ def silver_clean_tables(spark: SparkSession, lake: Lake, tables: Sequence[str] =
     return _rows(spark, "table_name string, rows_in bigint, rows_out bigint", out)
 
 
+def quarantine_rejects(spark: SparkSession, lake: Lake, tables: Sequence[str] = RAW_TABLES) -> DataFrame:
+    """Write every bronze row that cleaning keeps out of silver, whole and with its reason, to a
+    quarantine table per source table, in place of the last run's. Gives the rows per table and reason."""
+    counts = None
+    for name in tables:
+        lake.write(clean.rejected_rows(lake.read("bronze", name), name), "quarantine", name)
+        found = lake.read("quarantine", name).groupBy("reason").agg(F.count(F.lit(1)).alias("row_count"))
+        found = found.select(F.lit(name).alias("table_name"), "reason", "row_count")
+        counts = found if counts is None else counts.unionByName(found)
+    return counts
+
+
 def silver_model(spark: SparkSession, lake: Lake, fill: str = "asof", run_date: dt.date | None = None) -> Model:
     return Model(spark, lambda name: lake.read("silver", name), fill=fill, run_date=run_date, cleaned=True)
 

@@ -43,6 +43,7 @@ def _clean_cte(name: str) -> str:
         "purchases": "SELECT * FROM d WHERE amount > 0 AND units > 0 AND nav > 0",
         "sip_installments": "SELECT * FROM d WHERE installment_amount > 0 AND units > 0",
         "redemptions": "SELECT * FROM d WHERE redeemed_units > 0 AND redeemed_amount > 0",
+        "switch_transactions": "SELECT * FROM d WHERE amount > 0",
     }
     rule = rules.get(name, "SELECT * FROM d")
     return f"s_{name} AS (WITH d AS ({deduped}) {rule})"
@@ -405,5 +406,51 @@ SELECTS.update({
 })
 
 
+# Goals, flows per scheme, brokerage against trades, and benchmarks.
+SELECTS.update({
+    "dim_goal": (
+        "SELECT row_number() OVER (ORDER BY goal_id) AS goal_key, goal_id, goal_name, target_amount, target_date FROM s_goals"
+    ),
+    "goal_funding": (
+        "SELECT g.goal_id, g.client_id, g.goal_name, g.target_amount, g.target_date, coalesce(sum(i.allocated_amount), 0.0) AS allocated, "
+        "count(DISTINCT i.folio_id) FILTER (WHERE i.allocated_amount > 0) AS folio_count, "
+        "CASE WHEN g.target_amount IS NOT NULL THEN greatest(g.target_amount - coalesce(sum(i.allocated_amount), 0.0), 0.0) END AS shortfall, "
+        "CASE WHEN g.target_amount > 0 THEN coalesce(sum(i.allocated_amount), 0.0) / g.target_amount * 100 END AS funded_percent "
+        "FROM s_goals g LEFT JOIN s_goal_investments i ON g.goal_id = i.goal_id GROUP BY 1, 2, 3, 4, 5"
+    ),
+    "scheme_monthly_flows": (
+        "SELECT scheme_id, CAST(date_trunc('month', day) AS DATE) AS month, coalesce(sum(amount) FILTER (WHERE kind = 'p'), 0.0) AS purchased, "
+        "coalesce(sum(amount) FILTER (WHERE kind = 's'), 0.0) AS sip_invested, coalesce(sum(amount) FILTER (WHERE kind = 'r'), 0.0) AS redeemed, "
+        "coalesce(sum(amount) FILTER (WHERE kind = 'i'), 0.0) AS switched_in, coalesce(sum(amount) FILTER (WHERE kind = 'o'), 0.0) AS switched_out, "
+        "sum(CASE WHEN kind IN ('r', 'o') THEN -amount ELSE amount END) AS net_flow FROM ("
+        "SELECT 'p' AS kind, scheme_id, transaction_date AS day, amount FROM s_purchases UNION ALL "
+        "SELECT 's', r.scheme_id, i.installment_date, CAST(i.installment_amount AS DOUBLE) FROM s_sip_installments i LEFT JOIN s_sip_registrations r "
+        "ON i.sip_id = r.sip_id UNION ALL SELECT 'r', scheme_id, redemption_date, redeemed_amount FROM s_redemptions UNION ALL "
+        "SELECT 'i', to_scheme_id, switch_date, amount FROM s_switch_transactions UNION ALL "
+        "SELECT 'o', from_scheme_id, switch_date, amount FROM s_switch_transactions) GROUP BY 1, 2"
+    ),
+    "brokerage_reconciliation": (
+        "SELECT coalesce(p.transaction_id, b.transaction_id) AS transaction_id, p.amount, b.brokerage, p.advisor_id AS client_advisor_id, "
+        "CASE WHEN p.transaction_id IS NULL THEN 'no_purchase' WHEN b.n IS NULL THEN 'unpaid' "
+        "WHEN len(list_filter(b.advisors, lambda x: x <> p.advisor_id)) > 0 THEN 'other_advisor' ELSE 'paid' END AS status FROM "
+        "(SELECT s.transaction_id, s.amount, c.advisor_id FROM s_purchases s LEFT JOIN s_folios f ON s.folio_id = f.folio_id "
+        "LEFT JOIN s_investors c ON f.client_id = c.client_id) p FULL JOIN "
+        "(SELECT transaction_id, sum(commission_amount) AS brokerage, count(*) AS n, list(DISTINCT advisor_id) AS advisors FROM s_commissions "
+        "WHERE commission_type = 'BROKERAGE' GROUP BY 1) b ON p.transaction_id = b.transaction_id"
+    ),
+    "scheme_benchmark_returns": (
+        "SELECT scheme_id, benchmark_name, min(day) AS first_day, max(day) AS last_day, count(*) AS day_count, "
+        "(arg_max(nav, day) / arg_min(nav, day) - 1) * 100 AS scheme_return, (arg_max(level, day) / arg_min(level, day) - 1) * 100 AS benchmark_return, "
+        "(arg_max(nav, day) / arg_min(nav, day) - arg_max(level, day) / arg_min(level, day)) * 100 AS excess_return, "
+        "CASE WHEN count(x) > 1 AND min(x) < max(x) AND min(y) < max(y) THEN corr(x, y) END AS correlation FROM ("
+        "SELECT *, nav / lag(nav) OVER w - 1 AS x, level / lag(level) OVER w - 1 AS y FROM "
+        "(SELECT scheme_id, nav_date AS day, min(nav) AS nav FROM nav_history WHERE scheme_id IS NOT NULL AND nav > 0 GROUP BY 1, 2) s JOIN "
+        "(SELECT trim(benchmark_name, ' ') AS benchmark_name, return_date AS day, min(index_value) AS level FROM benchmark_returns "
+        "WHERE index_value > 0 GROUP BY 1, 2) b USING (day) WINDOW w AS (PARTITION BY scheme_id, benchmark_name ORDER BY day)) "
+        "GROUP BY 1, 2 HAVING count(*) > 1"
+    ),
+})
+
+
 def oracle_queries() -> dict[str, str]:
     return {name: CHAIN + select for name, select in SELECTS.items()}

@@ -1,4 +1,4 @@
-"""Declared schemas and per-table rules of the twelve raw source tables.
+"""Declared schemas and per-table rules of the raw source tables.
 
 Raw files are always read under these schemas, never inferred, so that a
 changed upstream file fails loudly instead of silently changing types.
@@ -64,9 +64,24 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
         ("scheme_id", L), ("commission_date", D), ("commission_amount", F64), ("received_at", TS),
     ),
     "question_log": _schema(("question_id", L), ("asked_at", TS), ("text", S)),
+    "switch_transactions": _schema(
+        ("switch_id", L), ("folio_id", L), ("from_scheme_id", L), ("to_scheme_id", L),
+        ("switch_date", D), ("amount", F64), ("received_at", TS),
+    ),
+    "goals": _schema(
+        ("goal_id", L), ("client_id", L), ("goal_name", S), ("target_amount", F64), ("target_date", D), ("received_at", TS),
+    ),
+    "goal_investments": _schema(
+        ("goal_investment_id", L), ("goal_id", L), ("folio_id", L), ("allocated_amount", F64), ("received_at", TS),
+    ),
+    "benchmark_returns": _schema(("benchmark_name", S), ("return_date", D), ("index_value", F64)),
 }
 
-RAW_TABLES: tuple[str, ...] = tuple(RAW_SCHEMAS)
+# The tables that the nightly refresh lands, stamps and cleans.
+RAW_TABLES: tuple[str, ...] = (
+    "branches", "advisors", "investors", "schemes", "folios", "purchases", "redemptions", "sip_registrations",
+    "sip_installments", "nav_history", "commissions", "question_log",
+)
 
 # Source system of each raw table, stamped on bronze rows as _source_system.
 SOURCE_SYSTEMS: dict[str, str] = {
@@ -109,6 +124,10 @@ TABLE_SPECS: dict[str, TableSpec] = {
     "nav_history": TableSpec("nav_history", ("scheme_id", "nav_date")),
     "commissions": TableSpec("commissions", ("commission_id",), "received_at"),
     "question_log": TableSpec("question_log", ("question_id",)),
+    "switch_transactions": TableSpec("switch_transactions", ("switch_id",), "received_at"),
+    "goals": TableSpec("goals", ("goal_id",), "received_at"),
+    "goal_investments": TableSpec("goal_investments", ("goal_investment_id",), "received_at"),
+    "benchmark_returns": TableSpec("benchmark_returns", ("benchmark_name", "return_date")),
 }
 
 

@@ -10,12 +10,12 @@ import duckdb
 import pandas as pd
 from pyspark.sql import Row
 
-from fundlake.schemas import RAW_TABLES
+from fundlake.schemas import RAW_SCHEMAS
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for name in RAW_TABLES:
+    for name in RAW_SCHEMAS:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{os.path.join(folder, name + '.parquet')}')")
     return con
 
