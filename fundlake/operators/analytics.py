@@ -228,14 +228,13 @@ NUMERIC_FIELDS = ["total_units", "current_value", "total_investment", "gain_loss
 
 
 def client_field_answers(questions: DataFrame, summary: DataFrame) -> DataFrame:
-    """Answers to logged questions naming a client id, with the one field they ask for."""
+    """Answers to logged questions naming a client id, with the one field they ask for.
+    An unknown client has no figures."""
     q = qtags.normalized(F.col("text"))
     asked = (
         questions.filter(F.col("text").isNotNull())
         .withColumn("_q", q)
-        .filter((F.col("_q") != "") & F.col("_q").rlike(r"client\s*(?:id\s*)?\d"))
-        .filter(~F.col("_q").contains("top") & ~F.col("_q").contains("compare"))
-        .filter(~qtags.is_report(F.col("_q")))
+        .filter(qtags.asks_client_field(F.col("_q")))
         .withColumn("client_id", F.expr(r"try_cast(regexp_extract(_q, 'client\\s*(?:id\\s*)?(\\d+)', 1) as bigint)"))
         .withColumn("field", _field_rule(F.col("_q")))
     )
@@ -245,7 +244,7 @@ def client_field_answers(questions: DataFrame, summary: DataFrame) -> DataFrame:
     j = asked.join(s, asked["client_id"] == s["_s_id"], "left")
     number = None
     for f in NUMERIC_FIELDS:
-        cond = F.col("field") == f
+        cond = (F.col("field") == f) & F.col("_s_id").isNotNull()
         v = F.coalesce(F.col(f).cast("double"), F.lit(0.0))
         number = F.when(cond, v) if number is None else number.when(cond, v)
     return j.select(

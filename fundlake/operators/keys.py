@@ -15,9 +15,28 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fundlake.session import checkpoint_dir
+
 DEFAULT_RANGES = 512
 
 
+def number_rows(df: DataFrame, group: Sequence[str], order_by: Sequence[str], name: str) -> DataFrame:
+    """Add ``name``: 1..n within each group, by ``order_by``, for groups of any size.
+
+    Rows are dealt by ranges of (group, order), so that one group may fill many tasks. Each range counts
+    its rows, and numbers start after those of earlier ranges. The ranges are checkpointed, as
+    numbering must see the same ones as counting."""
+    checkpoint_dir(df.sparkSession)
+    by = [*group, *order_by]
+    placed = df.repartitionByRange(*by).sortWithinPartitions(*by).withColumns(
+        {"_range": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}).checkpoint()
+    # One row per range, and one more for each group: small enough for every task.
+    starts = placed.groupBy(*group, "_range").agg(F.min("_row").alias("_first"), F.count("*").alias("_n"))
+    before = F.sum("_n").over(Window.partitionBy(*group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1))
+    starts = starts.select(*group, "_range", (F.coalesce(before, F.lit(0)) - F.col("_first") + 1).alias("_shift"))
+    return placed.join(F.broadcast(starts), [*group, "_range"]).withColumn(name, F.col("_row") + F.col("_shift")).drop("_range", "_row", "_shift")
+
+
 def dense_key(
     df: DataFrame,
     order_by: Sequence[str],

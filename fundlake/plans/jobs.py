@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlake.operators import (
-    analytics, benchmarks, checks, clean, dashboards, derive, documents, flows, goals, holdings, lookups, questions, reports, retrieval,
+    analytics, answers, benchmarks, checks, clean, dashboards, derive, documents, flows, goals, holdings, lookups, questions, reports, resolve, retrieval,
 )
 from fundlake.operators.dimensions import CALENDAR_END
 from fundlake.plans import publish, refresh
@@ -420,6 +420,19 @@ def question_ranking_terms(spark, folder):
     return questions.question_ranking_terms(_raw(spark, folder, "question_log"))
 
 
+def question_routes(spark, folder):
+    return questions.question_routes(_raw(spark, folder, "question_log"))
+
+
+def metric_answers(spark, folder):
+    return answers.metric_answers(_raw(spark, folder, "question_log"), model(spark, folder).marts())
+
+
+def comparison_answers(spark, folder):
+    m = model(spark, folder)
+    return answers.comparison_answers(_raw(spark, folder, "question_log"), m.advisor_performance, m.scheme_performance, m.amc_business)
+
+
 def question_metric(spark, folder):
     return questions.question_metric(_raw(spark, folder, "question_log"))
 
@@ -428,16 +441,17 @@ def report_targets(spark, folder):
     return questions.report_targets(_raw(spark, folder, "question_log"))
 
 
-def resolve_entities(spark, folder):
-    from fundlake.operators import resolve
-
-    m = model(spark, folder)
+def _resolved(spark: SparkSession, folder: str, m: Model) -> DataFrame:
     return resolve.resolve_entities(
         questions.report_targets(_raw(spark, folder, "question_log")),
         m.client_portfolio_summary, m.advisor_performance, m.scheme_performance, m.amc_business,
     )
 
 
+def resolve_entities(spark, folder):
+    return _resolved(spark, folder, model(spark, folder))
+
+
 # documents and retrieval
 def chunk_ids(spark, folder):
     marts = model(spark, folder).marts()
@@ -471,13 +485,13 @@ def _embeddings(spark, folder):
 
 def grounded_prompts(spark, folder):
     m = model(spark, folder)
-    out = publish.question_answer_batch(spark, _raw(spark, folder, "question_log"), m.marts())
-    return out.filter(F.col("route") == "retrieval").select("question_id", "hits", "prompt", "answer", "sources")
+    log = _raw(spark, folder, "question_log")
+    asked = log.join(questions.question_routes(log).filter("route = 'retrieval'"), "question_id")
+    return publish.retrieved_prompts(asked, m.marts())
 
 
 def question_answer_batch(spark, folder):
-    m = model(spark, folder)
-    return publish.question_answer_batch(spark, _raw(spark, folder, "question_log"), m.marts())
+    return publish.question_answer_batch(_raw(spark, folder, "question_log"), _stored_marts(spark, folder).marts())
 
 
 # reports
@@ -486,15 +500,19 @@ def client_bundles(spark, folder):
     return reports.client_bundles(m.client_portfolio_summary, m.sip_analytics, m.redemption_analytics)
 
 
-def _report_marts(spark: SparkSession, folder: str) -> Model:
-    """A model whose snapshot and report marts are stored, as bundles read each of them several times."""
+def _stored_marts(spark: SparkSession, folder: str, without: tuple[str, ...] = ()) -> Model:
+    """A model whose snapshot and marts are stored, for results that read each of them several times."""
     checkpoint_dir(spark)
     m = model(spark, folder)
-    for name in ("snapshot_date", "latest_snapshot", *(v for k, v in Model.MARTS.items() if k != "revenue")):
+    for name in ("snapshot_date", "latest_snapshot", *(v for k, v in Model.MARTS.items() if k not in without)):
         m.use(name, getattr(m, name).checkpoint())
     return m
 
 
+def _report_marts(spark: SparkSession, folder: str) -> Model:
+    return _stored_marts(spark, folder, without=("revenue",))
+
+
 def _entity_bundles(m: Model) -> DataFrame:
     return reports.entity_bundles(
         m.client_portfolio_summary, m.advisor_performance, m.scheme_performance, m.amc_business, m.sip_analytics,
@@ -503,7 +521,10 @@ def _entity_bundles(m: Model) -> DataFrame:
 
 
 def _bundles(spark: SparkSession, folder: str) -> DataFrame:
-    m = _report_marts(spark, folder)
+    return _all_bundles(_report_marts(spark, folder))
+
+
+def _all_bundles(m: Model) -> DataFrame:
     return _entity_bundles(m).unionByName(reports.executive_uniform(m.executive_dashboard, m.advisor_performance, m.scheme_performance))
 
 
@@ -540,6 +561,11 @@ def report_statement_batch(spark, folder):
     )
 
 
+def requested_statements(spark, folder):
+    m = _report_marts(spark, folder)
+    return publish.requested_statements(_resolved(spark, folder, m), _all_bundles(m), work_dir(spark, "statements"))
+
+
 # refresh stages and publishing (each call writes a new lake)
 def _lake(spark) -> Lake:
     return Lake(spark, work_dir(spark, "lake"))

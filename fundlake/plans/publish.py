@@ -5,11 +5,10 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from fundlake.operators import documents, questions, reports, retrieval
-from fundlake.operators.lookups import RANKABLE
+from fundlake.operators import analytics, answers, documents, questions, reports, retrieval
 
 MART_NAMES = {
     "client": "client_portfolio_summary", "advisor": "advisor_performance", "scheme": "scheme_performance",
@@ -56,70 +55,85 @@ def vector_index_build(corpus: DataFrame, folder: str | None = None,
     return vectors
 
 
-def ranked_answers(marts: Mapping[str, DataFrame | None], asks: DataFrame, max_n: int) -> DataFrame:
-    """Top or bottom n names by summed metric for each (question, mart, metric, n,
-    direction). All names of a (mart, metric) are ranked once per direction; the
-    ``rank <= max_n`` filter is a literal, so Spark keeps at most max_n rows per
-    group in every task before the shuffle."""
-    parts = []
-    for mart, (name_col, metrics) in RANKABLE.items():
-        df = marts.get(mart)
-        if df is None:
-            continue
-        cells = F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("v")) for m in metrics])
-        parts.append(df.select(F.col(name_col).alias("name"), F.inline(cells)).withColumn("mart", F.lit(mart)))
-    long = parts[0]
-    for p in parts[1:]:
-        long = long.unionByName(p)
-    sums = long.filter(F.col("name").isNotNull() & F.col("v").isNotNull()).groupBy("mart", "metric", "name").agg(
-        F.sum("v").alias("total")
-    )
-    both = sums.withColumn("direction", F.explode(F.array(F.lit("desc"), F.lit("asc"))))
-    order = F.when(F.col("direction") == "desc", -F.col("total")).otherwise(F.col("total"))
-    w = Window.partitionBy("mart", "metric", "direction").orderBy(order, F.col("name"))
-    ranked = both.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= max_n)
-    j = asks.join(ranked, ["mart", "metric", "direction"], "inner").filter(F.col("rank") <= F.col("n"))
-    return j.groupBy("question_id").agg(
-        F.sort_array(F.collect_list(F.struct("rank", "name", "total"))).alias("ranking")
-    )
-
-
 def question_answer_batch(
-    spark: SparkSession, question_log: DataFrame, marts: Mapping[str, DataFrame | None],
+    question_log: DataFrame, marts: Mapping[str, DataFrame],
     corpus: DataFrame | None = None, k: int = retrieval.DEFAULT_K,
     encoder: Callable[[Column], Column] | None = None,
 ) -> DataFrame:
-    """Tag every logged question; answer analytical rankings from the marts; for the
-    rest retrieve k documents (within the detected mart, else from all) and build a
-    grounded prompt. One output row per question with text."""
-    tagged = questions.tag_question_topic(question_log)
-    terms = questions.question_ranking_terms(question_log).select("question_id", "n", "direction")
-    metric = questions.question_metric(question_log).select("question_id", "metric")
-    t = tagged.join(terms, "question_id", "left").join(metric, "question_id", "left")
-    rankable = F.col("mart").isin(*RANKABLE) & (F.col("kind") == "analytical") & F.col("n").isNotNull() & (F.col("n") > 0)
-    asks = t.filter(rankable).select("question_id", "mart", "metric", "n", "direction")
-    max_n = asks.agg(F.max("n").alias("m")).first()["m"] or 0
-    answers = ranked_answers(marts, asks, max_n) if max_n > 0 else None
-
-    if corpus is None:
-        corpus = documents.document_corpus(marts)
-    docs = retrieval.embed_texts(corpus, "text", "vec", encoder).withColumn("doc_id", F.xxhash64("chunk_id", "text"))
-    need = t.filter(~rankable)
-    qv = retrieval.embed_texts(need, "text", "vec", encoder)
-    q_all = qv.select(F.col("question_id").alias("id"), F.coalesce(F.col("mart"), F.lit("*")).alias("grp"), "vec")
-    d_by_mart = docs.select(F.col("doc_id").alias("id"), F.col("mart").alias("grp"), "vec")
-    d_all = docs.select(F.col("doc_id").alias("id"), F.lit("*").alias("grp"), "vec")
-    hits = retrieval.knn(q_all, d_by_mart.unionByName(d_all), k=k)
-    prompts = retrieval.grounded_prompts(need.select("question_id", "text"), hits, docs.select("doc_id", "chunk_id", "text"))
-
-    out = t.select("question_id", "text", "mart", "kind", "metric", "n", "direction")
-    if answers is not None:
-        out = out.join(answers, "question_id", "left")
-    else:
-        out = out.withColumn("ranking", F.lit(None).cast("array<struct<rank:int,name:string,total:double>>"))
-    return out.join(prompts, "question_id", "left").withColumn(
-        "route", F.when(F.col("ranking").isNotNull(), "analytical").otherwise("retrieval")
-    )
+    """(question_id, route, mart, position, name, metric, value, text): the answer of every question with text.
+
+    Company figures, counts, single fields, comparisons, totals, averages and rankings are computed, one row
+    per figure. The advisor scorecard and thresholds are answered in ``text``-free rows too: the ten best
+    advisors, and the number of clients beyond the threshold. Descriptive questions get a prompt with
+    their retrieved documents. Report requests have a single row without an answer: their statements are
+    written by requested_statements. Equal questions are answered once and the rows given to each."""
+    routes = questions.question_routes(question_log)
+    t = question_log.join(routes, "question_id").withColumn("q", questions.normalized(F.col("text")))
+    none = F.lit(None)
+
+    def rows(df: DataFrame, position: Column = none, name: Column = none, metric: Column = none, value: Column = none, text: Column = none) -> DataFrame:
+        return df.select("question_id", position.cast("long").alias("position"), name.cast("string").alias("name"), metric.cast("string").alias("metric"),
+                         value.cast("double").alias("value"), text.cast("string").alias("text"))
+
+    of = lambda route: t.filter(F.col("route") == route)
+    first = t.groupBy("q").agg(F.min("question_id").alias("first"))
+    repeated = t.select("question_id", "q").join(first, "q").select("question_id", "first")
+    metrics = answers.metric_answers(question_log, marts).withColumnRenamed("question_id", "first").join(repeated, "first")
+    compared = answers.comparison_answers(of("comparison").select("question_id", "text"), marts["advisor"], marts["scheme"], marts["amc"])
+    sides = compared.select("question_id", "metric", F.inline(F.array(*[
+        F.struct(F.lit(i).alias("i"), F.col(f"name_{s}").alias("name"), F.col(f"value_{s}").alias("value")) for i, s in enumerate("ab", 1)])))
+    fields = analytics.client_field_answers(of("client").select("question_id", "text"), marts["client"])
+    redeemed = marts["redemption"].select(F.lit("redemption").alias("mart"), "redemption_count").groupBy("mart").agg(F.sum("redemption_count").alias("entity_count"))
+    counts = of("count").join(F.broadcast(analytics.count_entities(marts).unionByName(redeemed)), "mart", "left")
+    limits = questions.question_ranking_terms(of("threshold").select("question_id", "text")).select("question_id", "threshold", "operator")
+    best = analytics.rank_scorecard(analytics.advisor_scorecard(marts["client"], marts["advisor"]), by="total_profit", n=10)
+    parts = [
+        rows(metrics, F.col("rank"), F.col("name"), F.col("metric"), F.col("value")),
+        rows(sides, F.col("i"), F.col("name"), F.col("metric"), F.col("value")),
+        rows(fields, name=F.col("name"), metric=F.col("field"), value=F.col("number")),
+        rows(counts, metric=F.lit("count"), value=F.col("entity_count")),
+        rows(limits.join(clients_beyond(limits, marts["client"]), ["threshold", "operator"], "left"), metric=F.lit("clients"), value=F.coalesce("clients", F.lit(0))),
+        rows(of("executive").join(F.broadcast(analytics.executive_summary_text(marts["executive"]).withColumnRenamed("text", "summary"))), text=F.col("summary")),
+        rows(of("scorecard").join(F.broadcast(best)), F.col("rank"), F.col("advisor_name"), F.lit("total_profit"), F.col("value")),
+        rows(retrieved_prompts(of("retrieval"), marts, corpus, k, encoder), text=F.coalesce("prompt", "answer")),
+    ]
+    found = parts[0]
+    for p in parts[1:]:
+        found = found.unionByName(p)
+    return routes.join(found, "question_id", "left")
+
+
+def clients_beyond(limits: DataFrame, summary: DataFrame) -> DataFrame:
+    """(threshold, operator, clients): how many clients gained more, or less, than each whole percent.
+
+    Gains are counted per percent first, so that only these counts meet the distinct thresholds."""
+    gain = F.col("gain_percent")
+    per_percent = summary.filter(gain.isNotNull()).groupBy(F.ceil(gain).alias("up"), F.floor(gain).alias("down")).agg(F.count("*").alias("n"))
+    beyond = ((F.col("operator") == "gt") & (F.col("up") > F.col("threshold"))) | ((F.col("operator") == "lt") & (F.col("down") < F.col("threshold")))
+    return limits.select("threshold", "operator").distinct().join(F.broadcast(per_percent), beyond).groupBy("threshold", "operator").agg(F.sum("n").alias("clients"))
+
+
+def retrieved_prompts(asked: DataFrame, marts: Mapping[str, DataFrame], corpus: DataFrame | None = None, k: int = retrieval.DEFAULT_K,
+                      encoder: Callable[[Column], Column] | None = None) -> DataFrame:
+    """A prompt for every question of ``asked`` (question_id, text, mart) with its k nearest documents, of its mart if it has one."""
+    docs = retrieval.embed_texts(documents.document_corpus(marts) if corpus is None else corpus, "text", "vec", encoder).withColumn("doc_id", F.xxhash64("chunk_id", "text"))
+    q_all = retrieval.embed_texts(asked, "text", "vec", encoder).select(F.col("question_id").alias("id"), F.coalesce(F.col("mart"), F.lit("*")).alias("grp"), "vec")
+    both = docs.select(F.col("doc_id").alias("id"), F.explode(F.array(F.col("mart"), F.lit("*"))).alias("grp"), "vec")
+    hits = retrieval.knn(q_all, both, k=k)
+    return retrieval.grounded_prompts(asked.select("question_id", "text"), hits, docs.select("doc_id", "chunk_id", "text"))
+
+
+def requested_statements(resolved: DataFrame, bundles: DataFrame, folder: str) -> DataFrame:
+    """(question_id, mart, status, entity_id, file_name) per report request, after writing the pages of
+    all matched ones to ``folder``: one row per page, sorted by file_name so that one page is found fast.
+
+    ``resolved`` has one row per request; a request that matches nothing keeps its status and has no file."""
+    name = reports.statement_file_name(F.col("mart"), F.col("entity_id"), F.lit(1))
+    requests = resolved.select("question_id", "mart", "status", "entity_id", F.when(F.col("status") == "matched", name).alias("file_name"))
+    wanted = requests.filter("file_name is not null").select("mart", F.coalesce("entity_id", F.lit(-1)).alias("_id")).distinct()
+    asked = bundles.withColumn("_id", F.coalesce("entity_id", F.lit(-1))).join(wanted, ["mart", "_id"], "left_semi").drop("_id")
+    reports.report_statements(asked).repartitionByRange("file_name").sortWithinPartitions("file_name").write.mode("overwrite").parquet(folder)
+    return requests
 
 
 def report_statement_batch(
@@ -135,4 +149,3 @@ def report_statement_batch(
     if folder:
         pages.write.mode("overwrite").partitionBy("mart").parquet(folder)
     return pages
-

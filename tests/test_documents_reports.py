@@ -81,7 +81,7 @@ def test_statement_escapes_html(spark):
     pages = {r.mart: r for r in reports.report_statements(bundles).collect()}
     html = pages["advisor"].html
     assert "<b>Ann</b>" not in html and "&lt;b&gt;Ann&lt;/b&gt;" in html and "C &amp; D" in html
-    assert pages["advisor"].file_name == "report_advisor_1.html"
+    assert pages["advisor"].file_name == "advisor_1_report.html"
 
 
 def test_every_related_row_is_in_bundles_prompts_and_pages(spark):
