@@ -484,7 +484,7 @@ def _embeddings(spark, folder):
 
 
 def grounded_prompts(spark, folder):
-    m = model(spark, folder)
+    m = _stored_marts(spark, folder)
     log = _raw(spark, folder, "question_log")
     asked = log.join(questions.question_routes(log).filter("route = 'retrieval'"), "question_id")
     return publish.retrieved_prompts(asked, m.marts())

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from fundlake.operators import analytics, answers, documents, questions, reports, retrieval
+from fundlake.session import checkpoint_dir
 
 MART_NAMES = {
     "client": "client_portfolio_summary", "advisor": "advisor_performance", "scheme": "scheme_performance",
@@ -116,7 +117,9 @@ def clients_beyond(limits: DataFrame, summary: DataFrame) -> DataFrame:
 def retrieved_prompts(asked: DataFrame, marts: Mapping[str, DataFrame], corpus: DataFrame | None = None, k: int = retrieval.DEFAULT_K,
                       encoder: Callable[[Column], Column] | None = None) -> DataFrame:
     """A prompt for every question of ``asked`` (question_id, text, mart) with its k nearest documents, of its mart if it has one."""
-    docs = retrieval.embed_texts(documents.document_corpus(marts) if corpus is None else corpus, "text", "vec", encoder).withColumn("doc_id", F.xxhash64("chunk_id", "text"))
+    checkpoint_dir(asked.sparkSession)
+    docs = retrieval.embed_texts(documents.document_corpus(marts) if corpus is None else corpus, "text", "vec", encoder).withColumn(
+        "doc_id", F.xxhash64("chunk_id", "text")).checkpoint()
     q_all = retrieval.embed_texts(asked, "text", "vec", encoder).select(F.col("question_id").alias("id"), F.coalesce(F.col("mart"), F.lit("*")).alias("grp"), "vec")
     both = docs.select(F.col("doc_id").alias("id"), F.explode(F.array(F.col("mart"), F.lit("*"))).alias("grp"), "vec")
     hits = retrieval.knn(q_all, both, k=k)
@@ -129,7 +132,8 @@ def requested_statements(resolved: DataFrame, bundles: DataFrame, folder: str) -
 
     ``resolved`` has one row per request; a request that matches nothing keeps its status and has no file."""
     name = reports.statement_file_name(F.col("mart"), F.col("entity_id"), F.lit(1))
-    requests = resolved.select("question_id", "mart", "status", "entity_id", F.when(F.col("status") == "matched", name).alias("file_name"))
+    checkpoint_dir(resolved.sparkSession)
+    requests = resolved.select("question_id", "mart", "status", "entity_id", F.when(F.col("status") == "matched", name).alias("file_name")).checkpoint()
     wanted = requests.filter("file_name is not null").select("mart", F.coalesce("entity_id", F.lit(-1)).alias("_id")).distinct()
     asked = bundles.withColumn("_id", F.coalesce("entity_id", F.lit(-1))).join(wanted, ["mart", "_id"], "left_semi").drop("_id")
     reports.report_statements(asked).repartitionByRange("file_name").sortWithinPartitions("file_name").write.mode("overwrite").parquet(folder)
