@@ -106,17 +106,6 @@ def search_texts(texts: pa.Array, phrases: Phrases) -> pa.StructArray:
     ], ["n_words", "hits", "items"])
 
 
-def searcher(phrases: Phrases) -> Callable[[str | Column], Column]:
-    """Searches a text column for the phrases, one index for each piece of a batch."""
-
-    @F.arrow_udf(FOUND)
-    def search(texts: pa.Array) -> pa.Array:
-        done = [search_texts(texts.slice(a, b - a), phrases) for a, b in slices(texts, INDEXED_BYTES)]
-        return pa.concat_arrays(done) if done else search_texts(texts, phrases)
-
-    return search
-
-
 def merge_hits(lists: pa.Array) -> pa.Array:
     """Lists of hits, each sorted and with overlaps joined."""
     out = []
@@ -132,21 +121,36 @@ def merge_hits(lists: pa.Array) -> pa.Array:
     return pa.array(out, pa.list_(HITS))
 
 
+def searcher(parts: list[Phrases]) -> Callable[[str | Column], Column]:
+    """Searches a text column for phrases in one or more parts, with one index for each piece of a batch."""
+
+    def find(texts: pa.Array) -> pa.StructArray:
+        found = [search_texts(texts, p) for p in parts]
+        if len(found) == 1:
+            return found[0]
+        joined = lambda name: [[x for part in row for x in part] for row in zip(*(f.field(name).to_pylist() for f in found))]
+        items = pa.array([sorted(set(i)) for i in joined("items")], found[0].field("items").type)
+        return pa.StructArray.from_arrays([found[0].field("n_words"), merge_hits(pa.array(joined("hits"), pa.list_(HITS))), items], ["n_words", "hits", "items"])
+
+    @F.arrow_udf(FOUND)
+    def search(texts: pa.Array) -> pa.Array:
+        done = [find(texts.slice(a, b - a)) for a, b in slices(texts, INDEXED_BYTES)]
+        return pa.concat_arrays(done) if done else find(texts)
+
+    # Else Spark would push a filter on the result below it and search every text twice.
+    return search.asNondeterministic()
+
+
 def benchmark_hits(text: str | Column, benchmark: DataFrame, window: int = 10) -> Column:
     """What ``benchmark`` (item_id, text) shares with a text column: n_words, hits and items.
 
     Words are runs of digits, letters and characters beyond ASCII, lower-cased in A-Z. Null and
-    empty texts have none. The items are collected in parts of bounded size, each searched in turn."""
+    empty texts have none. Every task holds
+    all items, so the benchmark must fit a task's memory many times over: up to some 100 MB of text."""
     size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = 1 + size // ITEM_BYTES
-    found = []
-    for part in range(parts):
-        phrases = item_phrases(benchmark.where(F.pmod(F.xxhash64("text"), F.lit(parts)) == part).select("item_id", "text").toArrow(), window)
-        found.append(searcher(phrases)(text))
-    if parts == 1:
-        return found[0]
-    merged = F.arrow_udf(merge_hits, FOUND.split("hits: ")[1].split(", items")[0])(F.concat(*[f["hits"] for f in found]))
-    return F.struct(found[0]["n_words"].alias("n_words"), merged.alias("hits"), F.array_distinct(F.concat(*[f["items"] for f in found])).alias("items"))
+    some = lambda part: benchmark.where(F.pmod(F.xxhash64("text"), F.lit(parts)) == part).select("item_id", "text").toArrow()
+    return searcher([item_phrases(some(part), window) for part in range(parts)])(text)
 
 
 def cut_out(texts: pa.Array, hits: pa.Array) -> pa.Array:

@@ -6,7 +6,6 @@ ones, down to single letters. A text's language is that with the highest sum."""
 
 from __future__ import annotations
 
-import re
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
@@ -22,7 +21,6 @@ from fundlake.llm.words import slices, split_words
 
 UNKNOWN = "und"
 LONGEST = 4
-NOT_LETTERS = re.compile(r"[\W\d_]+")
 SCORED_BYTES = 2 << 20
 REMEMBERED = 1 << 17
 #: What each language has in the model at least, as far as it has so many: different texts (about) and words.
@@ -41,7 +39,7 @@ class LanguageModel(NamedTuple):
 def letters(word: bytes) -> str:
     """A word in lower case without anything that is not a letter."""
     text = word.decode("utf-8", "replace")
-    return (text if text.isalpha() else NOT_LETTERS.sub("", text)).lower()
+    return (text if text.isalpha() else "".join(filter(str.isalpha, text))).lower()
 
 
 def pieces(word: str, length: int) -> list[str]:

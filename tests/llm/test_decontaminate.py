@@ -74,3 +74,10 @@ def test_index_counts_and_locates():
     assert set(zip(phrase.tolist(), at.tolist())) == want and len(at) == len(want)
 
 
+
+
+def test_each_text_is_searched_once(spark):
+    docs = spark.createDataFrame([(1, "a b c")], "doc_id long, text string")
+    items = spark.createDataFrame([(1, "a b")], "item_id long, text string")
+    plan = decontaminate.remove_benchmark(docs, items, window=2)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("search(") == 1

@@ -41,3 +41,7 @@ def test_nothing_to_learn_from(spark):
     model = spark.sparkContext.broadcast(language.train(empty))
     out = spark.createDataFrame([("some text",)], "text string").select(language.predict("text", model).alias("p")).first()
     assert out.p.lang == "und" and out.p.score == 0
+
+
+def test_fractions_and_powers_are_no_letters():
+    assert [language.letters(w.encode()) for w in ("½", "x²", "Ⅳ½", "naïve!", "12")] == ["", "x", "", "naïve", ""]
