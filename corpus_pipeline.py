@@ -46,9 +46,10 @@ def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def sharded(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All documents with their shard and their slot in it."""
+    """All documents with their shard and their slot in it, which replace columns of these names."""
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 8
-    return sharding.shard_documents(docs, SHARDS, size).select("row.*", "shard", "slot")
+    kept = [F.col("row")[c].alias(c) for c in docs.columns if c.lower() not in ("shard", "slot")]
+    return sharding.shard_documents(docs, SHARDS, size).select(*kept, "shard", "slot")
 
 
 STAGES = [
