@@ -1,6 +1,6 @@
 """Event facts: purchases, SIP installments, redemptions and commissions.
 
-Every fact keeps all of its cleaned rows; links that do not resolve stay as
+Every fact keeps all of its cleaned rows, numbered before any join; links that do not resolve stay as
 null keys. Look-ups are plain left joins: Spark broadcasts the fixed-size
 scheme dimension by its size estimate and shuffles the growing ones, with
 adaptive execution splitting any skewed key (such as a run of null folios).
@@ -33,8 +33,8 @@ def _scheme_key(df: DataFrame, dim_scheme: DataFrame, col: str = "scheme_id") ->
 
 def fact_transactions(purchases: DataFrame, folios: DataFrame, lookup: DataFrame, dim_scheme: DataFrame,
                       dense: bool = True) -> DataFrame:
-    df = _scheme_key(_client_keys(purchases, folios, lookup), dim_scheme)
-    df = dense_key(df, ["transaction_id"], "transaction_key", dense=dense)
+    keyed = dense_key(purchases, ["transaction_id"], "transaction_key", dense=dense)
+    df = _scheme_key(_client_keys(keyed, folios, lookup), dim_scheme)
     return df.select(
         "transaction_key", "transaction_id", "client_key", "advisor_key", "scheme_key",
         date_key(F.col("transaction_date")).alias("date_key"),
@@ -54,9 +54,8 @@ def fact_sip_installments(
     installments: DataFrame, registrations: DataFrame, folios: DataFrame,
     lookup: DataFrame, dim_scheme: DataFrame, dense: bool = True,
 ) -> DataFrame:
-    df = resolve_registrations(installments, registrations)
-    df = _scheme_key(_client_keys(df, folios, lookup), dim_scheme)
-    df = dense_key(df, ["sip_installment_id"], "sip_installment_key", dense=dense)
+    keyed = dense_key(installments, ["sip_installment_id"], "sip_installment_key", dense=dense)
+    df = _scheme_key(_client_keys(resolve_registrations(keyed, registrations), folios, lookup), dim_scheme)
     return df.select(
         "sip_installment_key", "sip_id", "client_key", "advisor_key", "scheme_key",
         date_key(F.col("installment_date")).alias("date_key"),
@@ -66,8 +65,8 @@ def fact_sip_installments(
 
 def fact_redemptions(redemptions: DataFrame, folios: DataFrame, lookup: DataFrame, dim_scheme: DataFrame,
                      dense: bool = True) -> DataFrame:
-    df = _scheme_key(_client_keys(redemptions, folios, lookup), dim_scheme)
-    df = dense_key(df, ["redemption_id"], "redemption_key", dense=dense)
+    keyed = dense_key(redemptions, ["redemption_id"], "redemption_key", dense=dense)
+    df = _scheme_key(_client_keys(keyed, folios, lookup), dim_scheme)
     return df.select(
         "redemption_key", "redemption_id", "client_key", "advisor_key", "scheme_key",
         date_key(F.col("redemption_date")).alias("date_key"),
@@ -80,9 +79,8 @@ def fact_commissions(commissions: DataFrame, dim_advisor: DataFrame, dim_scheme:
     """Brokerage and trail rows credited to the advisor named on the row (not the
     client's advisor). Keys run in (commission_type, commission_id) order."""
     a = dim_advisor.select(F.col("advisor_id").alias("_a_id"), "advisor_key")
-    df = commissions.join(a, commissions["advisor_id"] == a["_a_id"], "left").drop("_a_id")
-    df = _scheme_key(df, dim_scheme)
-    df = dense_key(df, ["commission_type", "commission_id"], "commission_key", dense=dense)
+    keyed = dense_key(commissions, ["commission_type", "commission_id"], "commission_key", dense=dense)
+    df = _scheme_key(keyed.join(a, keyed["advisor_id"] == a["_a_id"], "left").drop("_a_id"), dim_scheme)
     return df.select(
         "commission_key", "advisor_key", "scheme_key",
         date_key(F.col("commission_date")).alias("date_key"),

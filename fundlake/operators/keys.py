@@ -1,11 +1,8 @@
-"""Dense 1..n surrogate keys without a single-partition sort.
+"""Numbering rows 1..n without sending a table to a single task.
 
-``row_number()`` over an unpartitioned window sends the whole table to one
-task. Instead the last (numeric) order column is cut into fixed-width ranges
-between its minimum and maximum; rows are numbered inside each range in
-parallel, and each range is shifted by the number of rows in all ranges before
-it. The range boundaries come from ``min``/``max`` only, which are the same on
-every evaluation, so recomputed partitions get the same keys.
+``row_number()`` over an unpartitioned window sorts the whole table in one task. Here Spark deals the
+rows into ranges of about equal size, from a sample of the values, so that neither an extreme id nor a
+hot group fills a task; each range is numbered alone and shifted by the size of those before it.
 """
 
 from __future__ import annotations
@@ -17,8 +14,6 @@ from pyspark.sql import functions as F
 
 from fundlake.session import checkpoint_dir
 
-DEFAULT_RANGES = 512
-
 
 def number_rows(df: DataFrame, group: Sequence[str], order_by: Sequence[str], name: str) -> DataFrame:
     """Add ``name``: 1..n within each group, by ``order_by``, for groups of any size.
@@ -37,54 +32,16 @@ def number_rows(df: DataFrame, group: Sequence[str], order_by: Sequence[str], na
     return placed.join(F.broadcast(starts), [*group, "_range"]).withColumn(name, F.col("_row") + F.col("_shift")).drop("_range", "_row", "_shift")
 
 
-def dense_key(
-    df: DataFrame,
-    order_by: Sequence[str],
-    name: str,
-    ranges: int = DEFAULT_RANGES,
-    dense: bool = True,
-) -> DataFrame:
+def dense_key(df: DataFrame, order_by: Sequence[str], name: str, dense: bool = True) -> DataFrame:
     """Add ``name``: 1..n in ascending ``order_by`` order, no gaps.
 
-    The order columns must be non-null and identify a row; the last one must be
-    numeric. Earlier columns (such as a commission type) are grouped exactly.
+    The order columns must be non-null and identify a row. Only they are sorted and stored; the keys are
+    then joined to the rows.
 
     With ``dense=False`` the key is the last order column itself: a key that joins
     and groups exactly like the dense one, for plans (such as the marts) that never
     show surrogate keys and so need not pay for numbering.
     """
-    *prefix, last = list(order_by)
     if not dense:
-        return df.withColumn(name, F.col(last).cast("long"))
-    bounds = df.agg(F.min(last).alias("_lo"), F.max(last).alias("_hi"))
-    width = (F.col("_hi").cast("double") - F.col("_lo").cast("double") + 1.0) / F.lit(float(ranges))
-    ranged = df.crossJoin(F.broadcast(bounds)).withColumn(
-        "_range",
-        F.least(
-            F.floor((F.col(last).cast("double") - F.col("_lo").cast("double")) / width),
-            F.lit(ranges - 1),
-        ).cast("int"),
-    ).drop("_lo", "_hi")
-    group = [*prefix, "_range"]
-    counts = ranged.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
-    # The counts table holds at most (distinct prefixes x ranges) rows, so a global
-    # running sum over it is cheap.
-    offsets = counts.withColumn(
-        "_offset",
-        F.coalesce(
-            F.sum("_n").over(
-                Window.orderBy(*[F.col(c).asc() for c in group]).rowsBetween(
-                    Window.unboundedPreceding, -1
-                )
-            ),
-            F.lit(0),
-        ),
-    ).drop("_n")
-    numbered = ranged.withColumn(
-        "_pos", F.row_number().over(Window.partitionBy(*group).orderBy(F.col(last).asc()))
-    )
-    return (
-        numbered.join(F.broadcast(offsets), on=group, how="inner")
-        .withColumn(name, (F.col("_offset") + F.col("_pos")).cast("long"))
-        .drop("_range", "_pos", "_offset")
-    )
+        return df.withColumn(name, F.col(order_by[-1]).cast("long"))
+    return df.join(number_rows(df.select(*order_by), [], order_by, name), list(order_by))

@@ -152,22 +152,17 @@ def calendar_part(date_key_col, part: str, start=CALENDAR_START, end=CALENDAR_EN
 
 
 def revenue_by_advisor_month(fact_commissions: DataFrame, dim_advisor: DataFrame) -> DataFrame:
-    a = dim_advisor.select(F.col("advisor_key").alias("_ak"), "advisor_id", "advisor_name")
-    df = fact_commissions.join(a, fact_commissions["advisor_key"] == a["_ak"], "left")
+    """Summed by key and month before the names are joined, so that a busy advisor is one row a month there."""
     amt = F.col("commission_amount")
-    return (
-        df.groupBy(
-            "advisor_id", "advisor_name",
-            calendar_part(F.col("date_key"), "month").alias("month"),
-            calendar_part(F.col("date_key"), "year").alias("year"),
-        )
-        .agg(
-            F.sum(F.when(F.col("commission_type") == "BROKERAGE", amt).otherwise(F.lit(0.0))).alias("brokerage_amount"),
-            F.sum(F.when(F.col("commission_type") == "TRAIL", amt).otherwise(F.lit(0.0))).alias("trail_commission"),
-            F.sum(amt).alias("total_revenue"),
-        )
-        .select("advisor_id", "advisor_name", "month", "year", "brokerage_amount", "trail_commission", "total_revenue")
+    sums = fact_commissions.groupBy(
+        "advisor_key", calendar_part(F.col("date_key"), "month").alias("month"), calendar_part(F.col("date_key"), "year").alias("year"),
+    ).agg(
+        F.sum(F.when(F.col("commission_type") == "BROKERAGE", amt).otherwise(F.lit(0.0))).alias("brokerage_amount"),
+        F.sum(F.when(F.col("commission_type") == "TRAIL", amt).otherwise(F.lit(0.0))).alias("trail_commission"),
+        F.sum(amt).alias("total_revenue"),
     )
+    return sums.join(dim_advisor.select("advisor_key", "advisor_id", "advisor_name"), "advisor_key", "left").select(
+        "advisor_id", "advisor_name", "month", "year", "brokerage_amount", "trail_commission", "total_revenue")
 
 
 def sip_analytics(
@@ -195,27 +190,16 @@ def sip_analytics(
 
 
 def redemption_analytics(fact_redemptions: DataFrame, dim_client: DataFrame, dim_scheme: DataFrame) -> DataFrame:
-    c = dim_client.select(F.col("client_key").alias("_ck"), "client_id", "client_name")
-    s = dim_scheme.select(F.col("scheme_key").alias("_sk"), "scheme_name")
-    df = fact_redemptions.join(c, fact_redemptions["client_key"] == c["_ck"], "left").join(
-        s, fact_redemptions["scheme_key"] == s["_sk"], "left"
-    )
-    return (
-        df.groupBy(
-            "client_id", "client_name", "scheme_name",
-            calendar_part(F.col("date_key"), "month").alias("redemption_month"),
-            calendar_part(F.col("date_key"), "year").alias("redemption_year"),
-        )
-        .agg(
-            F.count(F.lit(1)).alias("redemption_count"),
-            F.sum("redeemed_amount").alias("redeemed_amount"),
-            F.sum("redeemed_units").alias("redeemed_units"),
-        )
-        .select(
-            "client_id", "client_name", "scheme_name", "redemption_count", "redeemed_amount",
-            "redeemed_units", "redemption_month", "redemption_year",
-        )
-    )
+    """Summed by keys and month before the names are joined; schemes that share a name are added up after."""
+    month = ["redemption_month", "redemption_year"]
+    sums = fact_redemptions.groupBy(
+        "client_key", "scheme_key", *[calendar_part(F.col("date_key"), m.split("_")[1]).alias(m) for m in month],
+    ).agg(F.count(F.lit(1)).alias("n"), F.sum("redeemed_amount").alias("amount"), F.sum("redeemed_units").alias("units"))
+    named = sums.join(dim_client.select("client_key", "client_id", "client_name"), "client_key", "left").join(
+        dim_scheme.select("scheme_key", "scheme_name"), "scheme_key", "left")
+    return named.groupBy("client_id", "client_name", "scheme_name", *month).agg(
+        F.sum("n").alias("redemption_count"), F.sum("amount").alias("redeemed_amount"), F.sum("units").alias("redeemed_units"),
+    ).select("client_id", "client_name", "scheme_name", "redemption_count", "redeemed_amount", "redeemed_units", *month)
 
 
 def amc_business(dim_amc: DataFrame, dim_scheme: DataFrame, snapshot: DataFrame) -> DataFrame:

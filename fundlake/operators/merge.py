@@ -2,9 +2,9 @@
 
 The stored table keeps, per key, the copy with the latest arrival time and a
 ``_live`` flag: a key whose latest copy fails validation stays as a dead row (a
-tombstone) so that an older copy arriving afterwards cannot bring it back. The
-table is stored by ``_bucket`` (a hash of the key), so a merge rewrites only the
-buckets that the new rows touch.
+tombstone) so that an older copy arriving afterwards cannot bring it back. Rows are
+stored by ``_part``: the trade's month and, within it, a hash of the key. New trades
+fall into few months, so a merge rewrites little, and late ones only parts of theirs.
 
 Merging is idempotent: the stored copy wins a tie on arrival time, so merging
 the same rows again changes nothing, and a replayed micro-batch of a restarted
@@ -22,14 +22,16 @@ from fundlake.functions.columns import trim_strings
 from fundlake.operators.clean import positive
 
 DEFAULT_BUCKETS = 16
+STORAGE_COLUMNS = ("_live", "_part")
 
 
 def purchase_is_valid() -> Column:
     return positive("amount", "units", "nav")
 
 
-def bucket_of(key: str, buckets: int) -> Column:
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+def part_of(key: str, day: str, buckets: int) -> Column:
+    month = F.coalesce(F.date_format(day, "yyyy-MM"), F.lit("none"))
+    return F.concat(month, F.lit("-"), F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("string"))
 
 
 def latest_copies(batch: DataFrame, key: str, arrival: str) -> DataFrame:
@@ -41,42 +43,25 @@ def latest_copies(batch: DataFrame, key: str, arrival: str) -> DataFrame:
     return b.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
-def stored_rows(rows: DataFrame, key: str, buckets: int, valid: Callable[[], Column] = purchase_is_valid) -> DataFrame:
-    """Rows in stored form: with their ``_live`` flag and ``_bucket``."""
-    return rows.withColumn("_live", valid()).withColumn("_bucket", bucket_of(key, buckets))
-
-
-def merge_rows(
-    existing: DataFrame | None,
-    batch: DataFrame,
-    key: str = "transaction_id",
-    arrival: str = "received_at",
-    buckets: int = DEFAULT_BUCKETS,
-    valid: Callable[[], Column] = purchase_is_valid,
-) -> DataFrame:
-    """The stored rows of every bucket the batch touches, after the merge.
-
-    ``existing`` is the stored table (with ``_live`` and ``_bucket``) or None for an
-    empty one. Keys outside the batch keep their stored row unchanged."""
-    b = latest_copies(batch, key, arrival)
-    b = stored_rows(b, key, buckets, valid).withColumn("_src", F.lit(1))
-    if existing is None:
-        return b.drop("_src")
-    touched = b.select("_bucket").distinct()
-    old = existing.join(F.broadcast(touched), "_bucket", "left_semi")
-    keys = b.select(key)
-    old_hit = old.join(keys, key, "left_semi").withColumn("_src", F.lit(0))
-    old_kept = old.join(keys, key, "left_anti")
-    cols = old_kept.columns
-    w = Window.partitionBy(key).orderBy(F.col(arrival).desc_nulls_last(), F.col("_src").asc())
-    winners = (
-        old_hit.unionByName(b.select(*cols, "_src"))
-        .withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1)
-        .select(*cols)
-    )
-    return old_kept.unionByName(winners)
+def stored_rows(rows: DataFrame, key: str, day: str, buckets: int, valid: Callable[[], Column] = purchase_is_valid) -> DataFrame:
+    """Rows in stored form: with their ``_live`` flag and ``_part``."""
+    return rows.withColumn("_live", valid()).withColumn("_part", part_of(key, day, buckets))
+
+
+def touched_parts(stored: DataFrame, batch: DataFrame, key: str) -> list[str]:
+    """The parts that hold a key of the batch or will: a correction may move a trade to another month."""
+    held = stored.select(key, "_part").join(batch.select(key), key, "left_semi").select("_part")
+    return [r[0] for r in held.union(batch.select("_part")).distinct().collect()]
+
+
+def merge_rows(old: DataFrame, batch: DataFrame, key: str = "transaction_id", arrival: str = "received_at") -> DataFrame:
+    """The rows of all touched parts after the merge: ``old`` has their stored rows and ``batch`` one new
+    row per key, both in stored form. Keys outside the batch keep their row."""
+    w = Window.partitionBy(key).orderBy(F.col(arrival).desc_nulls_last(), F.col("_new").asc())
+    both = old.withColumn("_new", F.lit(0)).unionByName(batch.withColumn("_new", F.lit(1)))
+    return both.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn", "_new")
 
 
 def live(stored: DataFrame) -> DataFrame:
     """The table as readers see it: live rows without the storage columns."""
-    return stored.filter(F.col("_live")).drop("_live", "_bucket")
+    return stored.filter(F.col("_live")).drop(*STORAGE_COLUMNS)

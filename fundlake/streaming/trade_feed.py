@@ -1,9 +1,7 @@
 """Ingest the purchase feed into silver purchases, as a batch merge or a stream.
 
-Both paths use :func:`fundlake.operators.merge.merge_rows` and write only the
-buckets a batch touches (dynamic partition overwrite). The merged rows are
-checkpointed to the session's checkpoint folder before the write, because the
-write replaces files that the merge reads.
+Both paths merge by :mod:`fundlake.operators.merge` and write only the parts that a batch
+touches, as a new version of the table: a merge that stops half-way leaves the old one.
 
 The stream reads new purchase files with no watermark, so rows arriving late by
 any amount are merged; its checkpoint records which files each micro-batch
@@ -17,45 +15,32 @@ from pyspark.sql import DataFrame, SparkSession
 from fundlake.operators import merge
 from fundlake.schemas import RAW_SCHEMAS
 from fundlake.session import checkpoint_dir
+from fundlake.sources.versions import VersionedTable
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    """A stored table exists once its folder holds at least one bucket folder (a
-    dynamic partition overwrite leaves no _SUCCESS marker at the root)."""
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(p):
-        return False
-    return any(st.getPath().getName().startswith("_bucket=") for st in fs.listStatus(p))
-
-
-def write_stored(stored: DataFrame, path: str, replace_all: bool = False) -> None:
-    w = stored.write.mode("overwrite").partitionBy("_bucket")
-    if not replace_all:
-        w = w.option("partitionOverwriteMode", "dynamic")
-    w.parquet(path)
-
-
-def create_table(spark: SparkSession, path: str, rows: DataFrame, key: str = "transaction_id",
+def create_table(spark: SparkSession, path: str, rows: DataFrame, key: str = "transaction_id", day: str = "transaction_date",
                  buckets: int = merge.DEFAULT_BUCKETS) -> None:
-    """Start (or replace) a stored table from rows already in silver form."""
-    write_stored(merge.stored_rows(rows, key, buckets), path, replace_all=True)
+    """Start (or replace) a stored table from rows already in silver form. The number of buckets stays with the table."""
+    table = VersionedTable(spark, path)
+    table.replace(merge.stored_rows(rows, key, day, buckets), table.parts, {"buckets": buckets})
 
 
-def upsert(spark: SparkSession, path: str, batch: DataFrame, key: str = "transaction_id",
+def upsert(spark: SparkSession, path: str, batch: DataFrame, key: str = "transaction_id", day: str = "transaction_date",
            arrival: str = "received_at", buckets: int = merge.DEFAULT_BUCKETS) -> None:
-    """Merge ``batch`` into the stored table at ``path`` (created when missing)."""
-    existing = spark.read.parquet(path) if _exists(spark, path) else None
-    out = merge.merge_rows(existing, batch, key, arrival, buckets)
-    if existing is not None:
-        checkpoint_dir(spark)
-        out = out.checkpoint(eager=True)
-    write_stored(out, path)
+    """Merge ``batch`` into the stored table at ``path``; ``buckets`` counts only where it creates the table."""
+    checkpoint_dir(spark)
+    table = VersionedTable(spark, path)
+    settings = table.settings or {"buckets": buckets}
+    new = merge.stored_rows(merge.latest_copies(batch, key, arrival), key, day, settings["buckets"])
+    if not table.version:
+        return table.replace(new, (), settings)
+    new = new.checkpoint()
+    parts = merge.touched_parts(table.read(), new, key)
+    table.replace(merge.merge_rows(table.read(parts), new, key, arrival), parts)
 
 
 def read_live(spark: SparkSession, path: str) -> DataFrame:
-    return merge.live(spark.read.parquet(path))
+    return merge.live(VersionedTable(spark, path).read())
 
 
 def start_purchase_stream(

@@ -5,12 +5,14 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from fundlake.operators import clean, merge
 from fundlake.operators.keys import dense_key
 from fundlake.session import work_dir
 from fundlake.sources.raw import read_raw
+from fundlake.sources.versions import VersionedTable
 from fundlake.streaming import trade_feed
 
 
@@ -18,7 +20,7 @@ def test_dense_key_is_one_to_n_in_order(spark):
     ids = [7, 3, 10**15, 42, 5, 999999, 2**40 + 1, 8]
     for parts in (1, 3, 8):
         df = spark.createDataFrame([(i,) for i in ids], "id bigint").repartition(parts)
-        got = sorted((r.id, r.k) for r in dense_key(df, ["id"], "k", ranges=4).collect())
+        got = sorted((r.id, r.k) for r in dense_key(df, ["id"], "k").collect())
         assert got == [(i, n + 1) for n, i in enumerate(sorted(ids))]
 
 
@@ -57,7 +59,7 @@ def test_merge_equals_one_shot_clean_whatever_the_cutoff(spark, small_dir):
         before = purchases.filter(F.col("received_at") < F.lit(cutoff))
         after = purchases.filter(F.col("received_at") >= F.lit(cutoff))
         trade_feed.create_table(spark, table, clean.clean_purchases(before), buckets=4)
-        trade_feed.upsert(spark, table, after, buckets=4)
+        trade_feed.upsert(spark, table, after, buckets=9)  # the table keeps its own number
         assert _rows(trade_feed.read_live(spark, table).select(*purchases.columns)) == want
         # merging the same batch again changes nothing
         trade_feed.upsert(spark, table, after, buckets=4)
@@ -75,7 +77,42 @@ def test_out_of_order_copy_cannot_revive_a_cancelled_key(spark):
     trade_feed.upsert(spark, table, cancel, buckets=2)
     trade_feed.upsert(spark, table, original, buckets=2)
     assert trade_feed.read_live(spark, table).count() == 0
-    assert spark.read.parquet(table).filter(~F.col("_live")).count() == 1
+    assert VersionedTable(spark, table).read().filter(~F.col("_live")).count() == 1
+
+
+TRADES = "transaction_id bigint, transaction_date date, amount double, units double, nav double, received_at timestamp_ntz"
+
+
+def test_a_stop_before_the_switch_loses_nothing(spark, monkeypatch):
+    day, ts = dt.date, dt.datetime
+    table = os.path.join(work_dir(spark, "merge-test"), "t")
+    trade_feed.upsert(spark, table, spark.createDataFrame([(i, day(2024, 1 + i % 3, 1), 5.0, 1.0, 5.0, ts(2024, 5, 1)) for i in range(30)], TRADES), buckets=2)
+    before = _rows(trade_feed.read_live(spark, table))
+    # a correction moves trade 3 to another month, and trade 4 is cancelled
+    batch = spark.createDataFrame([(3, day(2024, 9, 1), 7.0, 1.0, 7.0, ts(2024, 6, 1)), (4, day(2024, 2, 1), 0.0, 0.0, 5.0, ts(2024, 6, 1))], TRADES)
+    with monkeypatch.context() as m:
+        m.setattr(VersionedTable, "switch", lambda *a: (_ for _ in ()).throw(OSError("stopped")))
+        with pytest.raises(OSError):
+            trade_feed.upsert(spark, table, batch)
+    assert _rows(trade_feed.read_live(spark, table)) == before
+    old = VersionedTable(spark, table)
+    trade_feed.upsert(spark, table, batch)
+    after = _rows(trade_feed.read_live(spark, table))
+    assert [r[:2] for r in after if r[0] in (3, 4)] == [(3, day(2024, 9, 1))] and len(after) == 29
+    kept = VersionedTable(spark, table).parts
+    assert sum(kept.get(p) == f for p, f in old.parts.items()) >= len(old.parts) - 2  # other parts were not rewritten
+    with pytest.raises(RuntimeError):
+        old.switch({})
+
+
+def test_keys_with_an_extreme_id_come_from_even_ranges(spark):
+    ids = spark.range(40_000).selectExpr("if(id = 77, 9000000000000000000, id) as id").repartition(8)
+    rows = dense_key(ids, ["id"], "k").orderBy("id").collect()
+    assert [r.k for r in rows] == list(range(1, 40_001))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    sizes = [len(p) for p in ids.repartitionByRange("id").rdd.glom().collect()]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert max(sizes) <= 2 * 40_000 / len(sizes)
 
 
 def test_stream_ends_with_clean_purchases(spark, small_dir):
@@ -92,9 +129,9 @@ def test_stream_ends_with_clean_purchases(spark, small_dir):
 
 
 def test_stored_rows_are_bucketed(spark):
-    df = spark.createDataFrame([(i, 1.0, 1.0, 1.0) for i in range(20)], "transaction_id bigint, amount double, units double, nav double")
-    buckets = {r._bucket for r in merge.stored_rows(df, "transaction_id", 4).collect()}
-    assert buckets <= {0, 1, 2, 3}
+    df = spark.createDataFrame([(i, 1.0, 1.0, 1.0) for i in range(20)], "transaction_id bigint, amount double, units double, nav double").withColumn("day", F.lit(dt.date(2024, 2, 9)))
+    parts = {r._part for r in merge.stored_rows(df, "transaction_id", "day", 4).collect()}
+    assert 1 < len(parts) and parts <= {f"2024-02-{i}" for i in range(4)}
 
 
 def test_stream_reads_a_folder_of_part_files(spark, small_dir, tmp_path):
