@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from fundlake.functions.columns import trim_strings
 from fundlake.operators.clean import positive
 
-DEFAULT_BUCKETS = 16
+DEFAULT_BUCKETS = 4
 STORAGE_COLUMNS = ("_live", "_part")
 
 

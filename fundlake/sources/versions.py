@@ -40,7 +40,8 @@ class VersionedTable:
     def replace(self, rows: DataFrame, parts: Iterable[str], settings: dict | None = None) -> None:
         """Put ``rows``, which have a ``_part``, in place of all rows of ``parts``."""
         folder = f"_version={self.version + 1}-{uuid.uuid4().hex[:8]}"
-        rows.write.partitionBy("_part").parquet(f"{self.path}/{folder}")
+        # Few files for each part, and more tasks for a part that is too large for one.
+        rows.hint("rebalance", "_part").write.partitionBy("_part").parquet(f"{self.path}/{folder}")
         fs, written = self._at(folder)
         new = {name.removeprefix("_part="): folder for f in fs.listStatus(written) if (name := f.getPath().getName()).startswith("_part=")}
         gone = set(parts)
