@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlake.operators import (
-    analytics, answers, benchmarks, checks, clean, dashboards, derive, documents, flows, goals, holdings, lookups, questions, reports, resolve, retrieval,
+    analytics, annual_returns, answers, benchmarks, checks, clean, dashboards, derive, documents, flows, goals, holdings, lookups, month_history, offers,
+    questions, realized_gains as gains, reports, resolve, retrieval, sip_gaps,
 )
 from fundlake.operators.dimensions import CALENDAR_END
 from fundlake.plans import publish, refresh
@@ -149,6 +150,15 @@ def scheme_benchmark_returns(spark, folder):
     return benchmarks.scheme_benchmark_returns(_raw(spark, folder, "nav_history"), _raw(spark, folder, "benchmark_returns"))
 
 
+def sip_payment_gaps(spark, folder):
+    m = model(spark, folder)
+    return sip_gaps.sip_payment_gaps(m.silver("sip_registrations"), m.silver("sip_installments"))
+
+
+def restated_months(spark, folder):
+    return month_history.restated_months({feed: _raw(spark, folder, feed) for feed in month_history.BOOKED})
+
+
 # holdings
 def holding_ledger(spark, folder):
     return model(spark, folder).holding_ledger
@@ -174,6 +184,25 @@ def latest_snapshot(spark, folder):
     return keyed_model(spark, folder).latest_snapshot.select(*holdings.HOLDING_COLUMNS)
 
 
+def realized_gains(spark, folder):
+    return gains.realized_gains(model(spark, folder).holding_ledger)
+
+
+def aum_bridge(spark, folder):
+    m = model(spark, folder)
+    return month_history.aum_bridge(m.daily_net_flows, m.silver("investors"), m.nav)
+
+
+def client_annual_returns(spark, folder):
+    m = model(spark, folder)
+    return annual_returns.client_annual_returns(m.daily_net_flows, m.latest_snapshot, m.snapshot_date)
+
+
+def cross_sell_offers(spark, folder):
+    checkpoint_dir(spark)
+    return offers.cross_sell_offers(offers.held_schemes(model(spark, folder).latest_snapshot).checkpoint())
+
+
 def advisor_aum_check(spark, folder):
     """The check reads the holdings fact on one day only: the latest NAV day within
     the calendar, which is the latest calendar date the fact holds."""

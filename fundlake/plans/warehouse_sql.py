@@ -452,5 +452,60 @@ SELECTS.update({
 })
 
 
+def _known_at_month_ends(feed: str, key: str, day: str, amount: str) -> str:
+    """The whole feed cleaned again for every month in which it received a row."""
+    fields = [f.name for f in RAW_SCHEMAS[feed].fields if f.name not in (key, "received_at")]
+    order = ", ".join(["received_at DESC", *[f"{f} ASC NULLS LAST" for f in fields]])
+    valid = {"purchases": "amount > 0 AND units > 0 AND nav > 0", "sip_installments": "installment_amount > 0 AND units > 0",
+             "redemptions": "redeemed_units > 0 AND redeemed_amount > 0"}.get(feed, "true")
+    return (
+        f"SELECT '{feed}' AS feed, trade_month, known, count(*) FILTER (WHERE good) AS n, coalesce(sum(amount) FILTER (WHERE good), 0.0) AS amount FROM ("
+        f"SELECT m.known, CAST(date_trunc('month', {day}) AS DATE) AS trade_month, CAST({amount} AS DOUBLE) AS amount, {valid} AS good, "
+        f"row_number() OVER (PARTITION BY m.known, {key} ORDER BY {order}) AS copy FROM {feed} JOIN "
+        f"(SELECT DISTINCT CAST(date_trunc('month', received_at) AS DATE) AS known FROM {feed}) m ON received_at < m.known + INTERVAL 1 MONTH "
+        f"WHERE {key} IS NOT NULL) WHERE copy = 1 GROUP BY ALL"
+    )
+
+
+# Histories by month, and payments against their schedule.
+SELECTS.update({
+    "aum_bridge": (
+        "SELECT advisor_id, month, coalesce(lag(closing) OVER w, 0.0) AS opening_value, cost - coalesce(lag(cost) OVER w, 0.0) AS net_flow, "
+        "closing - coalesce(lag(closing) OVER w, 0.0) - cost + coalesce(lag(cost) OVER w, 0.0) AS market_change, closing AS closing_value FROM ("
+        "SELECT c.advisor_id, m.month, sum(f.units_delta * coalesce(p.price, 0.0)) AS closing, sum(f.cost_delta) AS cost FROM daily_net_flows f "
+        "JOIN (SELECT DISTINCT CAST(date_trunc('month', nav_date) AS DATE) AS month FROM nav_history WHERE nav IS NOT NULL) m ON f.event_date < m.month + INTERVAL 1 MONTH "
+        "LEFT JOIN s_investors c ON f.client_id = c.client_id LEFT JOIN ("
+        "SELECT month, scheme_id, arg_max(nav, nav_date) AS price FROM nav_history JOIN (SELECT DISTINCT date_trunc('month', nav_date) AS month FROM nav_history) "
+        "ON nav_date < month + INTERVAL 1 MONTH WHERE nav IS NOT NULL GROUP BY ALL) p ON p.month = m.month AND p.scheme_id = f.scheme_id "
+        "WHERE f.client_id IS NOT NULL AND f.scheme_id IN (SELECT scheme_id FROM nav_history WHERE nav IS NOT NULL AND scheme_id IS NOT NULL) "
+        "GROUP BY ALL) WINDOW w AS (PARTITION BY advisor_id ORDER BY month)"
+    ),
+    "restated_months": (
+        "SELECT feed, trade_month, known, rows_then, amount, amount - coalesce(lag(amount) OVER (PARTITION BY feed, trade_month ORDER BY known), 0.0) FROM ("
+        "SELECT f.feed, f.trade_month, k.known, coalesce(b.n, 0) AS rows_then, coalesce(b.amount, 0.0) AS amount FROM "
+        "(SELECT feed, trade_month, min(known) AS first FROM booked WHERE n > 0 GROUP BY ALL) f "
+        "JOIN known_months k ON k.feed = f.feed AND k.known >= f.first "
+        "LEFT JOIN booked b ON b.feed = f.feed AND b.known = k.known AND b.trade_month IS NOT DISTINCT FROM f.trade_month)"
+    ),
+    "sip_payment_gaps": (
+        "SELECT sip_id, any_value(folio_id), any_value(status), count(*), sum(paid), max(gap), "
+        "min(due) FILTER (WHERE due > last_paid OR last_paid IS NULL), (count(*) - sum(paid)) * any_value(sip_amount) FROM ("
+        "SELECT *, sum(1 - paid) OVER (PARTITION BY sip_id, island) AS gap, max(due) FILTER (WHERE paid = 1) OVER (PARTITION BY sip_id) AS last_paid FROM ("
+        "SELECT *, sum(paid) OVER (PARTITION BY sip_id ORDER BY due) AS island FROM ("
+        "SELECT r.*, CAST(r.start_date + 30 * k AS DATE) AS due, CAST(EXISTS (SELECT 1 FROM s_sip_installments i WHERE i.sip_id = r.sip_id "
+        "AND i.installment_date = CAST(r.start_date + 30 * k AS DATE)) AS INT) AS paid "
+        "FROM s_sip_registrations r, (SELECT CAST(unnest(range(36)) AS INT) AS k)) WHERE due <= DATE '2026-06-30')) GROUP BY sip_id"
+    ),
+})
+BOOKED_CTES = ",\nbooked AS (" + " UNION ALL ".join([
+    _known_at_month_ends("purchases", "transaction_id", "transaction_date", "amount"),
+    _known_at_month_ends("sip_installments", "sip_installment_id", "installment_date", "installment_amount"),
+    _known_at_month_ends("redemptions", "redemption_id", "redemption_date", "redeemed_amount"),
+    _known_at_month_ends("commissions", "commission_id", "commission_date", "commission_amount"),
+]) + "),\nknown_months AS (" + " UNION ".join(
+    f"SELECT '{feed}' AS feed, CAST(date_trunc('month', received_at) AS DATE) AS known FROM {feed}"
+    for feed in ("purchases", "sip_installments", "redemptions", "commissions")) + ")\n"
+
+
 def oracle_queries() -> dict[str, str]:
-    return {name: CHAIN + select for name, select in SELECTS.items()}
+    return {name: CHAIN + (BOOKED_CTES if name == "restated_months" else "") + select for name, select in SELECTS.items()}

@@ -30,6 +30,7 @@ CORE = {
     "latest_snapshot", "client_portfolio_summary", "advisor_performance", "scheme_performance",
     "revenue_by_advisor_month", "sip_analytics", "redemption_analytics", "amc_business", "executive_dashboard",
     "monthly_net_flow", "dim_goal", "goal_funding", "scheme_monthly_flows", "brokerage_reconciliation", "scheme_benchmark_returns",
+    "aum_bridge", "restated_months", "sip_payment_gaps",
 }
 CASES = [(n, "small_dir") for n in sorted(ORACLES)] + [(n, "odd_dir") for n in sorted(CORE)]
 
