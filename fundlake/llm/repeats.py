@@ -25,7 +25,7 @@ LAST = np.iinfo(np.int64).max
 SKETCH = pa.schema([("part", pa.int64()), ("block", pa.int64()), ("hashes", pa.binary())])
 MARKS = pa.schema([("block", pa.int64()), ("part", pa.int64()), ("shared", pa.binary())])
 BRANCH = pa.schema([("tree", pa.int64()), ("block", pa.int64()), ("symbols", pa.binary()), ("first", pa.binary()), ("steps", pa.binary())])
-REPEAT = pa.schema([("block", pa.int64()), ("places", pa.binary())])
+REPEAT = pa.schema([("block", pa.int64()), ("passages", pa.binary())])
 CLEAN = pa.schema([("doc_id", pa.int64()), ("n_words", pa.int64()), ("n_removed", pa.int64()), ("text", pa.string())])
 
 
@@ -113,17 +113,18 @@ def common_prefixes(texts: pa.Table, most: float) -> list[np.ndarray]:
 
 
 def branches(docs: pa.Table, marks: pa.Table, length: int, bits: int, common: list[np.ndarray], trees: int) -> pa.Table:
-    """The block's shared passages as suffixes, dealt to trees by the shortest prefix that is not common."""
+    """The block's shared passages as suffixes, dealt to trees by the shortest prefix that is not common.
+
+    A passage is known by its number among the block's distinct ones, which stays the same when the
+    block's rows arrive in another order; a place in the texts would not."""
     if not len(docs) or not len(marks):
         return BRANCH.empty_table()
     found = block_passages(docs, length)
     sizes = np.diff(cuts(found.distinct, bits))
     marks = marks.sort_by("part")
     shared = np.concatenate([np.unpackbits(np.frombuffer(m.as_buffer(), np.uint8), count=int(sizes[p.as_py()])) for p, m in zip(marks["part"], marks["shared"])]).astype(bool)
-    place, first = found.place[shared], found.first[shared]
-    order = np.argsort(place)
-    place, first = place[order], first[order]
-    prefix, open_ = found.distinct[shared][order].copy(), np.ones(len(place), bool)
+    number, place, first = np.flatnonzero(shared), found.place[shared], found.first[shared]
+    prefix, open_ = found.distinct[shared], np.ones(len(place), bool)
     for size, known in zip((1, 2, 4), common):
         value = span_hashes(found.hashes, size)[place]
         rare = open_ & ~np.isin(value, known)
@@ -134,7 +135,7 @@ def branches(docs: pa.Table, marks: pa.Table, length: int, bits: int, common: li
     block, rows = docs["block"][0].as_py(), []
     for t in np.unique(tree):
         own = tree == t
-        rows.append((t, block, symbols[:, own].tobytes(), first[own].tobytes(), np.diff(place[own], prepend=0).astype(np.uint32).tobytes()))
+        rows.append((t, block, symbols[:, own].tobytes(), first[own].tobytes(), np.diff(number[own], prepend=0).astype(np.uint32).tobytes()))
     return pa.table([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 5, BRANCH.types)], schema=BRANCH)
 
 
@@ -144,16 +145,15 @@ def repeated(suffixes: pa.Table) -> pa.Table:
     Neighbours in sorted order that agree in all their words hang below one node of passage depth."""
     symbols = np.concatenate([np.frombuffer(s.as_buffer(), np.uint32).reshape(3, -1) for s in suffixes["symbols"]], axis=1)
     first = np.concatenate([np.frombuffer(f.as_buffer(), np.int64) for f in suffixes["first"]])
-    place = [np.cumsum(np.frombuffer(s.as_buffer(), np.uint32), dtype=np.int64) for s in suffixes["steps"]]
-    owner = np.repeat(np.arange(len(place)), [len(p) for p in place])
+    number = [np.cumsum(np.frombuffer(s.as_buffer(), np.uint32), dtype=np.int64) for s in suffixes["steps"]]
     front = symbols[0].astype(np.uint64) << np.uint64(32) | symbols[1]
     order = np.lexsort((first, symbols[2], front))
     node = np.append(True, (np.diff(front[order]) != 0) | (np.diff(symbols[2][order]) != 0))
     earliest = first[order][np.flatnonzero(node)][np.cumsum(node) - 1]
     again = np.zeros(len(first), bool)
     again[order] = first[order] > earliest
-    ends = np.cumsum([len(p) for p in place])
-    rows = [(b.as_py(), p[again[e - len(p) : e]].astype(np.uint32).tobytes()) for b, p, e in zip(suffixes["block"], place, ends) if again[e - len(p) : e].any()]
+    ends = np.cumsum([len(n) for n in number])
+    rows = [(b.as_py(), n[again[e - len(n) : e]].astype(np.uint32).tobytes()) for b, n, e in zip(suffixes["block"], number, ends) if again[e - len(n) : e].any()]
     return pa.table([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 2, REPEAT.types)], schema=REPEAT)
 
 
@@ -167,8 +167,8 @@ def clean(docs: pa.Table, repeats: pa.Table, length: int) -> pa.Table:
     keep = np.ones(len(text), bool)
     if len(found.begins):
         elsewhere = np.zeros(len(found.distinct), bool)
-        at = np.concatenate([np.zeros(0, np.uint32), *[np.frombuffer(p.as_buffer(), np.uint32) for p in repeats["places"]]]).astype(np.int64)
-        elsewhere[found.which[np.searchsorted(found.begins, at)]] = True
+        for passages in repeats["passages"]:
+            elsewhere[np.frombuffer(passages.as_buffer(), np.uint32)] = True
         rank = docs["doc_id"].fill_null(LAST).to_numpy()[text[found.begins]]
         gone = found.begins[elsewhere[found.which] | (rank > found.first[found.which])]
         cover = np.zeros(len(text) + 1, np.int64)

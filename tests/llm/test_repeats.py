@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
+import pyarrow.compute as pc
+
 from fundlake.llm import repeats
 
 SCHEMA = "doc_id long, text string, block long, part string"
@@ -40,3 +43,17 @@ def test_equals_plain_search(spark, monkeypatch):
 def test_nothing(spark):
     assert repeats.remove_repeats(spark.createDataFrame([], SCHEMA)).count() == 0
     assert [tuple(r) for r in repeats.remove_repeats(spark.createDataFrame([(1, None, 0, "")], SCHEMA)).collect()] == [(1, 0, 0, "")]
+
+
+def test_rows_of_a_block_in_another_order():
+    """Each step reads a block's rows anew, and a shuffle may deliver them in any order."""
+    shared = " ".join(f"s{i}" for i in range(8))
+    rows = {0: [(1, shared), (4, "x y z")], 1: [(2, "a b c d e f g"), (3, f"b {shared} e"), (5, "h i j k l m")]}
+    block = lambda b: pa.table({"block": [b] * len(rows[b]), "doc_id": [r[0] for r in rows[b]], "text": [r[1] for r in rows[b]]})
+    field = pc.field
+    sketches = pa.concat_tables([repeats.sketch(block(b), 5, 1) for b in rows])
+    marks = pa.concat_tables([repeats.mark_shared(sketches.filter(field("part") == i)) for i in (0, 1)])
+    suffixes = pa.concat_tables([repeats.branches(block(b), marks.filter(field("block") == b), 5, 1, [], 1) for b in rows])
+    found = repeats.repeated(suffixes).filter(field("block") == 1)
+    cleaned = repeats.clean(block(1).take([2, 0, 1]), found, 5)
+    assert dict(zip(cleaned["doc_id"].to_pylist(), cleaned["text"].to_pylist())) == {2: "a b c d e f g", 3: "b e", 5: "h i j k l m"}
