@@ -84,3 +84,14 @@ def test_scheme_without_nav_vanishes(spark):
                                   "client_id bigint, scheme_id bigint, event_date date, units_delta double, cost_delta double")
     iv = holdings.key_intervals(holdings.position_intervals(holdings.running_positions(flows), nav), lookup, dim_scheme)
     assert holdings.daily_holdings(iv, nav).count() == 0
+
+
+def test_days_arise_after_the_join(spark):
+    """A pair held for a year is shuffled as one row, not once for each month or day."""
+    intervals = spark.sql("""SELECT 1L client_id, 2L scheme_id, date'2024-01-01' lo, date'2025-01-01' hi, 3D units, 4D cost,
+                             1L client_key, 1L advisor_key, 1L scheme_key""")
+    nav = spark.sql("SELECT 2L scheme_id, explode(sequence(date'2023-12-30', date'2025-01-02')) nav_date, 5D nav")
+    daily = holdings.daily_holdings(intervals, nav)
+    plan = daily._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("inline(") < plan.index("Join Inner")
+    assert daily.count() == 366
