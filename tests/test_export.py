@@ -7,6 +7,7 @@ from fundlake.plans import publish
 from fundlake.plans.model import Model
 from fundlake.session import work_dir
 from tests.compare import rows_of_spark, same_rows
+from tests.test_lake import open_files
 
 
 def test_mart_json_round_trip(spark, odd_dir):
@@ -22,3 +23,11 @@ def test_mart_json_round_trip(spark, odd_dir):
         assert summary[name][0] == summary[name][1] == back.count()
     assert any(r.client_id is None for r in publish.read_mart_json(spark, folder, "client_portfolio_summary",
                                                                    m.client_portfolio_summary.schema).collect())
+
+
+def test_vectors_are_stored_by_mart_without_a_sort(spark, tmp_path, monkeypatch):
+    corpus = spark.createDataFrame([(f"{m}_{i}", m, f"text {i}") for i in range(5) for m in ("client", "amc")], "chunk_id string, mart string, text string")
+    seen = open_files(spark, monkeypatch, "parquet")
+    publish.vector_index_build(corpus, str(tmp_path / "v"))
+    assert spark.read.parquet(str(tmp_path / "v")).groupBy("mart").count().count() == 2
+    assert min(seen) >= 2
