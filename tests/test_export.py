@@ -31,3 +31,11 @@ def test_vectors_are_stored_by_mart_without_a_sort(spark, tmp_path, monkeypatch)
     publish.vector_index_build(corpus, str(tmp_path / "v"))
     assert spark.read.parquet(str(tmp_path / "v")).groupBy("mart").count().count() == 2
     assert min(seen) >= 2
+
+
+def test_documents_are_stored_by_mart_without_a_sort(spark, tmp_path, small_dir, monkeypatch):
+    revenue = Model.from_folder(spark, small_dir, dense_keys=False).revenue_by_advisor_month
+    seen = open_files(spark, monkeypatch, "json")
+    corpus = publish.document_corpus_build({"revenue": revenue}, str(tmp_path / "d"))
+    assert spark.read.json(str(tmp_path / "d")).count() == corpus.count()
+    assert min(seen) >= 1
