@@ -3,7 +3,7 @@ nulls included."""
 
 from __future__ import annotations
 
-from fundlake.plans import publish
+from fundlake.plans import jobs, publish
 from fundlake.plans.model import Model
 from fundlake.session import work_dir
 from tests.compare import rows_of_spark, same_rows
@@ -39,3 +39,15 @@ def test_documents_are_stored_by_mart_without_a_sort(spark, tmp_path, small_dir,
     corpus = publish.document_corpus_build({"revenue": revenue}, str(tmp_path / "d"))
     assert spark.read.json(str(tmp_path / "d")).count() == corpus.count()
     assert min(seen) >= 1
+
+
+def test_export_computes_the_snapshot_once(spark, small_dir, monkeypatch):
+    plans, export = [], publish.mart_json_export
+
+    def watched(spark, marts, folder):
+        plans.append(marts["client"]._jdf.queryExecution().optimizedPlan().toString())
+        return export(spark, {"executive": marts["executive"]}, folder)
+
+    monkeypatch.setattr(publish, "mart_json_export", watched)
+    assert jobs.mart_json_export(spark, small_dir).first().rows_written == 1
+    assert "transaction_id" not in plans[0]
