@@ -4,10 +4,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 
 from fundlake.operators import holdings
+from fundlake.plans.model import Model
 
 D = dt.date
 NAV = [(1, D(2026, 1, 5), 10.0), (1, D(2026, 1, 6), 12.0), (1, D(2026, 1, 8), 15.0)]
@@ -95,3 +97,16 @@ def test_days_arise_after_the_join(spark):
     plan = daily._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("inline(") < plan.index("Join Inner")
     assert daily.count() == 366
+
+
+def test_exact_fill_shuffles_positions_by_pair_once(spark, small_dir):
+    """Days with a price are marked before positions are summed, not on the way to the prices and back."""
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")
+    try:
+        plan = Model.from_folder(spark, small_dir, fill="exact").intervals._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(limit, before)
+    by_pair = [line for line in plan.splitlines() if re.search(r"Exchange hashpartitioning\(client_id#\d+L?, scheme_id#\d+L?, \d+\)", line)]
+    assert len(by_pair) == 1
