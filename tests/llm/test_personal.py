@@ -65,6 +65,25 @@ def test_unmarked_numbers_among_marked_ones(spark):
     assert right >= 0.9 * bare and sum(map(len, added)) - right <= 0.02 * len(rows)
 
 
+def test_every_document_counts(spark):
+    """One kind of number stands in a few of very many documents, so that a part of them would miss it."""
+    docs = spark.range(60_000).selectExpr("id doc_id", """CASE WHEN id % 6000 = 7 THEN concat('call +1 212 555-0', 100 + id % 97, ' soon')
+                                           ELSE concat('part ', id, ' of 12 at 10:30') END text""")
+    counted = docs.selectExpr("text", "xxhash64(doc_id, text) hash").mapInArrow(personal.count_shapes, "kind string, test boolean, truth boolean, wrong boolean, shape binary, n long")
+    assert counted.where("truth").groupBy("kind").sum("n").collect() == [("phone", 10)]
+    judge = personal.fit_judge(docs)
+    assert set(judge.trees) == {"phone"}
+
+
+def test_counted_rows_grow_the_same_trees():
+    rng = np.random.default_rng(14)
+    rows = rng.integers(0, 4, (2000, 3)).astype(float)
+    truth = (rows[:, 0] + rows[:, 1] > rng.integers(2, 5, 2000)).astype(float)
+    each, times = np.unique(np.column_stack([rows, truth]), axis=0, return_counts=True)
+    one, many = boosting.boost(rows, truth), boosting.boost(each[:, :3], each[:, 3], times.astype(float))
+    assert np.allclose(boosting.chances(one, rows), boosting.chances(many, rows))
+
+
 def test_long_texts_take_time_in_proportion():
     tree = boosting.Tree(np.zeros(1, np.int64), np.array([-1.0]), np.array([0.0, 9.0]))
     judge = personal.Judge({"phone": [tree]}, {"phone": 0.5})
