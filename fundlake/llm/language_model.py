@@ -16,7 +16,7 @@ Rows of numbers are summed as complex ones, which adds two columns at a time."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -26,12 +26,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundlake.llm.repeats import cuts
-from fundlake.llm.words import Words, hash_words, split_words
+from fundlake.llm.words import Words, hash_words, slices, split_words
 from fundlake.session import checkpoint_dir
 
 BLOCK_BYTES = 12 << 20
-#: Texts (in bytes) that classes and spelling are fitted on; counts and weights come from all training documents.
-FITTED_BYTES = 8 << 20
+#: Classes and spelling: bytes of text in which a word counts once, how rare a word may be there to have a class
+#: of its own, cells that words are gathered in by their spelling, and pieces that the sums are sent in.
+STRETCH_BYTES, HEAVY, CELLS, SLICES = 8 << 20, 1 << 10, 1 << 12, 64
 CLASSES, FREQUENT, AXES = 40, 15, 16
 #: Buckets of a class's words; as many as classes, so that the weights of both steps fit one table.
 BUCKETS = CLASSES
@@ -92,32 +93,82 @@ def spelling_places(words: Words, some: np.ndarray, axes: np.ndarray) -> np.ndar
     return out / np.maximum(1e-9, np.sqrt((out * out).sum(1, keepdims=True)))
 
 
-def fit_shape(texts: pa.ChunkedArray, seed: int = 11) -> Shape:
-    """Classes and spelling from a bounded sample of texts."""
+def shape_sums(batches: Iterable[pa.RecordBatch], axes: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """What classes and spelling are fitted on, summed over a task's texts: how often a byte follows another
+    and a context, and the places of words by the signs of their first coordinates. A word counts once for
+    each stretch of ``STRETCH_BYTES``, in its place by the root of its count. Slices below zero hold the byte
+    before each context and the counts of words that make up more than one in ``HEAVY`` of a stretch."""
+    pairs, longer, places = np.zeros(257 * 257), np.zeros(CONTEXTS * 257), np.zeros((AXES + 1, CELLS))
+    last, heavy = np.zeros(CONTEXTS, np.int64), [np.zeros((0, 2), np.uint64)]
+    for batch in batches:
+        for a, b in slices(batch["text"], STRETCH_BYTES):
+            words = split_words(batch["text"].slice(a, b - a), lower=True)
+            values, first, which = distinct(hash_words(words))
+            if not len(values):
+                continue
+            n = np.bincount(which)
+            often = n * HEAVY > len(which)
+            heavy.append(np.stack([values[often], n[often].astype(np.uint64)], 1))
+            after = []
+            for i in range(0, len(first), 1 << 15):
+                before, now, starts = byte_pairs(words, first[i : i + (1 << 15)])
+                context = contexts(before, now, starts)
+                pairs += np.bincount(before * 257 + now, minlength=len(pairs))
+                after.append((context * 257 + now).astype(np.int32))
+                np.maximum.at(last, context, before)
+            longer += np.bincount(np.concatenate(after), minlength=len(longer))
+            place, weight = spelling_places(words, first, axes), np.sqrt(n)
+            cell = (place[:, : CELLS.bit_length() - 1] > 0) @ (1 << np.arange(CELLS.bit_length() - 1))
+            for i, column in enumerate([*place.T, np.ones(len(n))]):
+                places[i] += np.bincount(cell, column * weight, CELLS)
+    sums = np.array_split(np.concatenate([pairs, longer, places.reshape(-1)]), SLICES)
+    data = [add_heavy(heavy).tobytes(), last.tobytes(), *(x.tobytes() for x in sums)]
+    yield pa.RecordBatch.from_pydict({"slice": pa.array(range(-2, SLICES), pa.int64()), "data": pa.array(data, pa.binary())})
+
+
+def add_heavy(counts: list[np.ndarray]) -> np.ndarray:
+    """Rows of word hashes and counts, one for each word."""
+    rows = np.concatenate(counts)
+    values, which = np.unique(rows[:, 0], return_inverse=True)
+    return np.stack([values, np.bincount(which.reshape(-1), rows[:, 1], len(values)).astype(np.uint64)], 1)
+
+
+def add_sums(key: tuple[pa.Scalar, ...], parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One slice of all tasks' sums."""
+    at, total = key[0].as_py(), None
+    for data in (x.as_buffer() for batch in parts for x in batch["data"]):
+        own = np.frombuffer(data, np.uint64).reshape(-1, 2) if at == -2 else np.frombuffer(data, np.int64 if at == -1 else np.float64)
+        total = own if total is None else add_heavy([total, own]) if at == -2 else np.maximum(total, own) if at == -1 else total + own
+    yield pa.RecordBatch.from_pydict({"slice": pa.array([at], pa.int64()), "data": pa.array([total.tobytes()], pa.binary())})
+
+
+def fit_shape(docs: DataFrame, seed: int = 11) -> Shape:
+    """Classes and spelling from all texts of ``docs``; only sums of a fixed size reach the driver."""
     rng = np.random.default_rng(seed)
     axes = rng.normal(size=(257 * 257, AXES)).astype(np.float32)
-    words = split_words(texts, lower=True)
-    values, first, n = np.unique(hash_words(words), return_index=True, return_counts=True)
-    frequent = np.sort(values[np.argsort(-n, kind="stable")[:FREQUENT]])
-    pairs, spelling = np.ones((257, 257)), np.full((CONTEXTS, 257), -np.log10(257))
+    added = docs.select("text").mapInArrow(lambda batches: shape_sums(batches, axes), "slice long, data binary")
+    table = added.groupBy("slice").applyInArrow(add_sums, "slice long, data binary").toArrow().sort_by("slice")
     centres = rng.normal(size=(CLASSES - FREQUENT - 1, AXES)).astype(np.float32)
-    if len(first):
-        before, now, starts = byte_pairs(words, first)
-        pairs += np.bincount(before * 257 + now, minlength=257 * 257).reshape(257, 257)
-        longer = np.bincount(contexts(before, now, starts) * 257 + now, minlength=CONTEXTS * 257).reshape(-1, 257)
-        short = pairs / pairs.sum(1, keepdims=True)
-        last = np.zeros(CONTEXTS, np.int64)
-        last[contexts(before, now, starts)] = before
-        spelling = np.log10((longer + 4 * short[last]) / (longer.sum(1, keepdims=True) + 4))
-        some = rng.choice(len(first), 20_000, p=np.sqrt(n) / np.sqrt(n).sum())
-        places = spelling_places(words, first[some], axes)
-        centres = places[: len(centres)].copy()
+    if not len(table):
+        return Shape(np.zeros(0, np.uint64), centres, axes, np.full((CONTEXTS, 257), -np.log10(257), np.float32))
+    heavy, last, *sums = [x.as_buffer() for x in table["data"]]
+    words, last = np.frombuffer(heavy, np.uint64).reshape(-1, 2), np.frombuffer(last, np.int64)
+    frequent = np.sort(words[np.argsort(-words[:, 1].astype(np.int64), kind="stable")[:FREQUENT], 0])
+    pairs, longer, places = np.split(np.concatenate([np.frombuffer(x, np.float64) for x in sums]), [257 * 257, 257 * 257 + CONTEXTS * 257])
+    pairs, longer = 1 + pairs.reshape(257, 257), longer.reshape(CONTEXTS, 257)
+    short = pairs / pairs.sum(1, keepdims=True)
+    spelling = np.log10((longer + 4 * short[last]) / (longer.sum(1, keepdims=True) + 4))
+    places = places.reshape(AXES + 1, CELLS).T
+    places = places[places[:, -1] > 0]
+    if len(places):
+        unit = lambda x: x / np.maximum(1e-9, np.sqrt((x * x).sum(-1, keepdims=True)))
+        towards, weight = unit(places[:, :-1]), places[:, -1] / places[:, -1].sum()
+        centres = towards[rng.choice(len(places), len(centres), replace=len(places) < len(centres), p=weight)]
         for _ in range(12):
-            near = (places @ centres.T).argmax(1)
+            near = (towards @ centres.T).argmax(1)
             for k in np.unique(near):
-                mean = places[near == k].sum(0)
-                centres[k] = mean / max(1e-9, float(np.sqrt(mean @ mean)))
-    return Shape(frequent, centres, axes, spelling.astype(np.float32))
+                centres[k] = unit(places[near == k, :-1].sum(0))
+    return Shape(frequent, centres.astype(np.float32), axes, spelling.astype(np.float32))
 
 
 def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -341,7 +392,7 @@ def score_documents(docs: DataFrame, held_out: Column, rounds: int = 2) -> DataF
     checkpoint_dir(spark)
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks, bits = 1 + total // BLOCK_BYTES, max(1, (total >> 26).bit_length())
-    shape = fit_shape(docs.where(~held_out & F.col("text").isNotNull() & (F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 20)) < int((1 << 20) * min(1.0, FITTED_BYTES / max(1, total))))).select("text").toArrow()["text"])
+    shape = fit_shape(docs.where(~held_out & F.col("text").isNotNull()))
     keyed = docs.select(F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).alias("block"), F.col("doc_id").cast("long").alias("doc_id"), "text", held_out.alias("held_out"))
     texts = keyed.groupBy("block")
     asked = texts.applyInArrow(lambda d: ask_counts(d, shape, bits), "part long, block long, hashes binary, counts binary, classes binary")

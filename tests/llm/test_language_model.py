@@ -7,6 +7,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from fundlake.llm import language_model
@@ -46,6 +47,17 @@ def test_context_tells_words_of_a_class_apart(spark):
     assert sum(r.score for r in out) / sum(r.n_tokens for r in out) > -math.log10(385 / 24) * 385 / 400
 
 
+def test_classes_and_spelling_come_from_all_texts(spark):
+    """The most frequent word of a corpus stands in its last texts alone, and so do the only words with a q."""
+    docs = spark.range(12_000).selectExpr("id doc_id", """CASE WHEN id < 11900 THEN repeat(concat('w', id, ' and '), 100)
+                                           ELSE concat(repeat('often ', 20000), 'qx', id) END text""").repartition(4, "doc_id")
+    shape = language_model.fit_shape(docs)
+    often, and_ = language_model.hash_words(language_model.split_words(pa.array(["often and"])))
+    assert {often, and_} <= set(shape.frequent)
+    before, now, starts = language_model.byte_pairs(words := language_model.split_words(pa.array(["qx"])), np.arange(len(words.origin)))
+    assert shape.spelling[language_model.contexts(before, now, starts), now][1] > -0.1
+
+
 def test_nothing(spark):
     assert language_model.score_documents(spark.createDataFrame([], SCHEMA), F.lit(False)).count() == 0
 
