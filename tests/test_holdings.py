@@ -99,6 +99,15 @@ def test_days_arise_after_the_join(spark):
     assert daily.count() == 366
 
 
+def test_days_of_a_pair_are_in_order(spark):
+    """All pairs of a scheme repeat the same run of days, whatever order the prices come in; so they compress when stored."""
+    intervals = spark.sql("""SELECT id client_id, 2L scheme_id, date(null) lo, date(null) hi, 3D units, 4D cost,
+                             1L client_key, 1L advisor_key, 1L scheme_key FROM range(3)""")
+    nav = spark.sql("SELECT 2L scheme_id, explode(reverse(sequence(date'2024-01-01', date'2024-02-09'))) nav_date, 5D nav")
+    days = [r.nav_date for r in holdings.daily_holdings(intervals, nav).collect()]
+    assert days == [D(2024, 1, 1) + dt.timedelta(i) for i in range(40)] * 3
+
+
 def test_exact_fill_shuffles_positions_by_pair_once(spark, small_dir):
     """Days with a price are marked before positions are summed, not on the way to the prices and back."""
     limit = "spark.sql.autoBroadcastJoinThreshold"
